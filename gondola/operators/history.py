@@ -24,7 +24,11 @@ CURRENT_COLUMNS = [
     "list_price", "image_url", "product_url", "is_kg", "status", "collected_at",
 ]
 
-EMPTY_HISTORY = F.array().cast(schemas.HISTORY)
+
+
+def empty_history() -> Column:
+    """An empty history array of the declared element type."""
+    return F.array().cast(schemas.HISTORY)
 
 
 def priced_offers(offers: DataFrame) -> DataFrame:
@@ -67,8 +71,8 @@ def _folded_offers(state: DataFrame, offers: DataFrame) -> DataFrame:
     seeds = state.select(
         *LISTING_KEY,
         F.col("collected_at").alias("_state_time"),
-        F.element_at(F.col("history"), -1)["price"].alias("_seed"),
-        (F.size(F.coalesce("history", EMPTY_HISTORY)) > 0).alias("_has_history"),
+        F.try_element_at(F.col("history"), F.lit(-1))["price"].alias("_seed"),
+        (F.size(F.coalesce("history", empty_history())) > 0).alias("_has_history"),
     )
     rows = priced_offers(offers).join(seeds, LISTING_KEY, "left")
     return rows.where(
@@ -115,7 +119,7 @@ def merge_listings(state: DataFrame, offers: DataFrame, chunks: int | None = Non
         return F.when(has_new, F.col(f"f.cur.{name}")).otherwise(F.col(f"s.{name}"))
 
     history = F.when(
-        has_new, F.concat(F.coalesce(F.col("s.history"), EMPTY_HISTORY), new_entries)
+        has_new, F.concat(F.coalesce(F.col("s.history"), empty_history()), new_entries)
     ).otherwise(F.col("s.history"))
     out = joined.select(
         *LISTING_KEY,

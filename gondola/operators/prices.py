@@ -45,13 +45,17 @@ def latest_prices(facts: DataFrame, market_id: int | None = None) -> DataFrame:
     )
 
 
-def sync_candidates(listings: DataFrame, markets: DataFrame, as_of=None) -> DataFrame:
+def sync_candidates(listings: DataFrame, markets: DataFrame | None = None, as_of=None) -> DataFrame:
     """One candidate price per (product, market) from publishable listings.
 
-    Unknown markets are skipped. The winner is the newest listing, then the
-    lowest price, then the lowest source id.
+    ``listings`` either carry ``market_id`` already (a market slice) or get
+    it from ``markets``; unknown markets are skipped. The winner is the
+    newest listing, then the lowest price, then the lowest source id. It is
+    a plain aggregation, so a hot product is reduced map-side.
     """
-    rows = with_market_id(publishable(listings, as_of), markets, "inner")
+    rows = publishable(listings, as_of)
+    if markets is not None:
+        rows = with_market_id(rows, markets, "inner")
     best = rows.groupBy("product_id", "market_id").agg(
         F.min(
             F.struct(
@@ -65,15 +69,7 @@ def sync_candidates(listings: DataFrame, markets: DataFrame, as_of=None) -> Data
     return best.select("product_id", "market_id", "b.price", "b.collected_at", "b.source_id")
 
 
-def changed_prices(
-    listings: DataFrame, facts: DataFrame, markets: DataFrame, as_of=None
-) -> DataFrame:
-    """New facts where a product's price in a market moved.
-
-    A candidate is emitted when the pair has no published fact, or when its
-    price differs from the latest fact and it is newer than that fact.
-    """
-    cand = sync_candidates(listings, markets, as_of)
+def _emit_changes(cand: DataFrame, facts: DataFrame) -> DataFrame:
     latest = latest_prices(facts).select(
         "product_id", "market_id",
         F.col("price").alias("last_price"), F.col("collected_at").alias("last_time"),
@@ -85,6 +81,30 @@ def changed_prices(
     return as_facts(joined.where(emit))
 
 
+def changed_prices(
+    listings: DataFrame, facts: DataFrame, markets: DataFrame, as_of=None
+) -> DataFrame:
+    """New facts where a product's price in a market moved.
+
+    A candidate is emitted when the pair has no published fact, or when its
+    price differs from the latest fact and it is newer than that fact.
+    """
+    return _emit_changes(sync_candidates(listings, markets, as_of), facts)
+
+
+def market_changed_prices(
+    listings: DataFrame, facts: DataFrame, markets: DataFrame, market_key: str, as_of=None
+) -> DataFrame:
+    """Changed prices of one market's slice, with the key's market id."""
+    from gondola.operators.catalog import market_slice
+
+    sliced = market_slice(listings, markets, market_key)
+    market_facts = facts.join(
+        sliced.select("market_id").distinct(), "market_id", "left_semi"
+    )
+    return _emit_changes(sync_candidates(sliced, None, as_of), market_facts)
+
+
 def daily_prices(
     listings: DataFrame, catalog: DataFrame, facts: DataFrame, markets: DataFrame, as_of=None
 ) -> DataFrame:
@@ -120,12 +140,12 @@ def unnest_price_facts(listings: DataFrame, markets: DataFrame) -> DataFrame:
     """
     rows = with_market_id(listings, markets, "inner").withColumn("name_key", name_key(listings))
     current = rows.where(F.col("price").isNotNull() & (F.col("price") != 0)).select(
-        "name_key", "market_id", "collected_at", "price", "source_id"
+        "name_key", "market_id", "collected_at", "price", "source_id", "market"
     )
     current_day = F.to_date("collected_at")
     past = (
         rows.select(
-            "name_key", "market_id", "source_id",
+            "name_key", "market_id", "source_id", "market",
             F.explode(
                 F.filter(
                     F.coalesce(F.col("history"), F.array().cast(schemas.HISTORY)),
@@ -137,7 +157,7 @@ def unnest_price_facts(listings: DataFrame, markets: DataFrame) -> DataFrame:
             "name_key", "market_id",
             F.col("h.day").cast("timestamp").alias("collected_at"),
             F.col("h.price").alias("price"),
-            "source_id",
+            "source_id", "market",
         )
     )
     return current.unionByName(past)
@@ -163,14 +183,18 @@ def append_prices(candidates: DataFrame, facts: DataFrame) -> DataFrame:
     return existing.unionByName(new_facts(candidates, facts))
 
 
+def migration_candidates(listings: DataFrame, catalog: DataFrame, markets: DataFrame) -> DataFrame:
+    """Unnested candidate facts of listings whose name finds a product."""
+    cand = unnest_price_facts(listings, markets)
+    products = catalog.select(F.col("name").alias("name_key"), "product_id")
+    return cand.join(products, "name_key")
+
+
 def migration_facts(
     listings: DataFrame, catalog: DataFrame, facts: DataFrame, markets: DataFrame
 ) -> DataFrame:
     """Unnested facts of resolvable listings minus those already present."""
-    cand = unnest_price_facts(listings, markets)
-    products = catalog.select(F.col("name").alias("name_key"), "product_id")
-    keyed = cand.join(products, "name_key")
-    return new_facts(keyed, facts)
+    return new_facts(migration_candidates(listings, catalog, markets), facts)
 
 
 def with_name_key(listings: DataFrame) -> DataFrame:
