@@ -14,6 +14,8 @@ plain arguments of the operators underneath:
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -216,7 +218,11 @@ def upgrade_legacy_listings(spark, base):
 
 def migrate_legacy_history(spark, base):
     state = _t(spark, base, "listing_state")
-    return H.migrate_legacy_history(state, _t(spark, base, "legacy_prices"), _as_of(spark, base))
+    migrated = H.migrate_legacy_history(state, _t(spark, base, "legacy_prices"), _as_of(spark, base))
+    return migrated.select(
+        "source_id", "market", "history", "n_points", "min_price", "max_price",
+        "price", "collected_at", "legacy_price", "legacy_collected_at",
+    )
 
 
 def history_coverage(spark, base):
@@ -224,7 +230,8 @@ def history_coverage(spark, base):
 
 
 def purge_obsolete_listings(spark, base):
-    return H.purge_obsolete_listings(_t(spark, base, "listing_state"))
+    kept = H.purge_obsolete_listings(_t(spark, base, "listing_state"))
+    return kept.select("source_id", "market", "history", "n_points")
 
 
 # ------------------------------------------------------------ catalogue
@@ -439,3 +446,17 @@ def embedding_texts(spark, base):
 
 def embed_products(spark, base):
     return E.embed_products(_t(spark, base, "product_catalog"))
+
+
+# ------------------------------------------------------------ reference SQL
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """Independent SQL (DuckDB dialect) stating the result of some jobs.
+
+    Each file in ``sql/`` is named after the job whose result it states,
+    with the job's default parameters; the tests compare the two.
+    """
+    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
