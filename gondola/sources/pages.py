@@ -193,7 +193,10 @@ def _has_class(tag: Column, cls: str) -> Column:
 _IMG_TAG = r"(?i)<img\b" + _ATTRS + ">"
 _FORM_OPEN = r"(?i)^<form\b" + _ATTRS + ">"
 # The input named 'slug' inside a form, whatever the attribute order.
-_SLUG_TAG = r"""(?is)<input\b(?:[^>"']|"[^"]*"|'[^']*')*?[\s"']name\s*=\s*["']?slug\b""" + _ATTRS + ">"
+_SLUG_TAG = (
+    r"""(?is)<input\b(?:[^>"']|"[^"]*"|'[^']*')*?\sname\s*=\s*(?:"slug"|'slug'|slug\b)"""
+    + _ATTRS + ">"
+)
 
 
 def html_forms(landed: DataFrame, ok_only: bool = True) -> DataFrame:
