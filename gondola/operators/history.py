@@ -36,14 +36,14 @@ def priced_offers(offers: DataFrame) -> DataFrame:
     return offers.where(F.col("price").isNotNull() & (F.col("price") > 0))
 
 
-def price_change_points(offers: DataFrame, chunks: int | None = None) -> DataFrame:
+def price_change_points(offers: DataFrame) -> DataFrame:
     """Offers whose price differs from the listing's previous offer.
 
     The first offer of a listing is always kept; A, B, A keeps all three and
     A, A keeps one. Repeated rows (same ``seq``) are adjacent and count once.
     """
     rows = priced_offers(offers).select(*LISTING_KEY, *ORDER, "price")
-    marked = with_previous(rows, LISTING_KEY, ORDER, "price", chunks)
+    marked = with_previous(rows, LISTING_KEY, ORDER, "price")
     changed = F.col("is_first") | ~F.col("price").eqNullSafe(F.col("prev_price"))
     return marked.where(changed).select("seq", "source_id", "market", "collected_at", "price")
 
@@ -80,10 +80,10 @@ def _folded_offers(state: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def fold_offers(state: DataFrame, offers: DataFrame, chunks: int | None = None) -> DataFrame:
+def fold_offers(state: DataFrame, offers: DataFrame) -> DataFrame:
     """Per listing: newest attributes, new history entries and new extremes."""
     folded = _folded_offers(state, offers)
-    marked = with_previous(folded, LISTING_KEY, ORDER, "price", chunks)
+    marked = with_previous(folded, LISTING_KEY, ORDER, "price")
     first_enters = ~F.coalesce(F.col("_has_history"), F.lit(False)) | ~F.col("price").eqNullSafe(F.col("_seed"))
     enters = F.when(F.col("is_first"), first_enters).otherwise(
         ~F.col("price").eqNullSafe(F.col("prev_price"))
@@ -100,14 +100,14 @@ def fold_offers(state: DataFrame, offers: DataFrame, chunks: int | None = None)
     )
 
 
-def merge_listings(state: DataFrame, offers: DataFrame, chunks: int | None = None) -> DataFrame:
+def merge_listings(state: DataFrame, offers: DataFrame) -> DataFrame:
     """Upsert offers into the listing state (one row per listing of either).
 
     Only offers newer than the state's ``collected_at`` are folded. Listings
     without newer offers keep their state row unchanged. Merging the same
     offers twice changes nothing, because the second time none is newer.
     """
-    folded = fold_offers(state, offers, chunks)
+    folded = fold_offers(state, offers)
     new_entries = F.transform(
         F.col("f.entries"), lambda e: F.struct(e["day"].alias("day"), e["price"].alias("price"))
     )
@@ -144,11 +144,11 @@ def merge_listings(state: DataFrame, offers: DataFrame, chunks: int | None = Non
     return out.select(*schemas.LISTING_COLUMNS)
 
 
-def rebuild_listings(offers: DataFrame, chunks: int | None = None) -> DataFrame:
+def rebuild_listings(offers: DataFrame) -> DataFrame:
     """The state rebuilt from the whole offer log, so late rows fall in place."""
     spark = offers.sparkSession
     empty = spark.createDataFrame([], schemas.LISTING_STATE)
-    return merge_listings(empty, offers, chunks)
+    return merge_listings(empty, offers)
 
 
 def nest_price_history(legacy: DataFrame) -> DataFrame:

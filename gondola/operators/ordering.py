@@ -2,28 +2,32 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` puts every row of a key in
 one task. A single listing may hold a third of all offers, so the previous
-row of each row is found in range chunks instead:
+row of each row is found in time chunks instead:
 
-1. range-partition on ``(key, order)`` into a fixed number of chunks, so a
-   hot key is spread over consecutive chunks and every chunk is bounded;
+1. give every row a chunk that is contiguous in the sort order (by default
+   the day of the first order column), so a hot key is spread over many
+   (key, chunk) groups;
 2. take ``lag`` inside each (key, chunk);
 3. patch the first row of a chunk with the last row of the key's previous
-   chunk, read from a table with one row per (key, chunk).
+   chunk, read from a small table with one row per (key, chunk).
 
-The range exchange has an explicit partition count, so adaptive execution
-never coalesces it and the chunk number of a row is stable on retries.
+The chunk is a pure function of the row, so retries and recomputation give
+the same assignment.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MICROS_PER_DAY = 86_400_000_000
 
-def default_chunks(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def day_chunk(col: str) -> Column:
+    """Whole days since the epoch of a timestamp column."""
+    return F.floor(F.unix_micros(F.col(col)) / F.lit(MICROS_PER_DAY))
 
 
 def with_previous(
@@ -31,20 +35,19 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
-    chunks: int | None = None,
+    chunk: Column | None = None,
 ) -> DataFrame:
     """Add ``prev_<value>`` (the value of the previous row of the same key in
     ``order``) and ``is_first`` (true on the key's first row).
 
-    ``order`` must identify rows within a key; identical copies are adjacent
-    and see each other as previous rows.
+    ``chunk`` must not decrease along ``order`` within a key; it defaults to
+    the day of ``order[0]``. Identical copies are adjacent and see each other
+    as previous rows.
     """
-    n = chunks or default_chunks(df)
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_chunk", F.spark_partition_id())
+    chunk = day_chunk(order[0]) if chunk is None else chunk
+    local = df.withColumn("_chunk", F.coalesce(chunk, F.lit(-(2**62)).cast("bigint")))
     w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    local = ranged.withColumns(
-        {"_prev": F.lag(value).over(w), "_pos": F.row_number().over(w)}
-    )
+    local = local.withColumns({"_prev": F.lag(value).over(w), "_pos": F.row_number().over(w)})
     tails = local.groupBy(*keys, "_chunk").agg(
         F.max_by(F.col(value), F.struct(*order)).alias("_tail")
     )
@@ -53,7 +56,7 @@ def with_previous(
         *keys,
         "_chunk",
         F.lag("_tail").over(by_chunk).alias("_prev_tail"),
-        F.lag("_chunk").over(by_chunk).isNull().alias("_first_chunk"),
+        (F.row_number().over(by_chunk) == 1).alias("_first_chunk"),
     )
     out = local.join(heads, [*keys, "_chunk"], "left")
     first_in_chunk = F.col("_pos") == 1
