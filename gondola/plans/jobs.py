@@ -69,7 +69,7 @@ def extract_listing_ids(spark, base):
 
 
 def extract_detail_offers(spark, base):
-    return P.extract_detail_offers(_t(spark, base, "landed_pages")).drop("market")
+    return P.extract_detail_offers(_t(spark, base, "landed_pages")).drop("market", "fetched_at")
 
 
 def listing_details(spark, base):

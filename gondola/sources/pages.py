@@ -30,6 +30,22 @@ PAGE_COLUMNS = [
 _ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 
 
+# Page fields carried along with extracted rows (as one ``_page`` struct) so
+# later steps need no join back to the pages.
+PAGE_INFO = [
+    "run_id", "market", "branch", "category", "category_key", "subcategory",
+    "request_key", "fetched_at",
+]
+
+
+def _page(carry: bool) -> list:
+    return [F.struct(*PAGE_INFO).alias("_page")] if carry else []
+
+
+def _kept(carry: bool) -> list:
+    return ["_page"] if carry else []
+
+
 def pages_of(landed: DataFrame, fmt: str, ok_only: bool = True) -> DataFrame:
     """Pages of one format (successful ones only by default)."""
     cond = F.col("format") == fmt
@@ -54,13 +70,13 @@ def _items(v: Column, path: str) -> Column:
 # --------------------------------------------------------------------- GraphQL
 
 
-def extract_graphql_offers(landed: DataFrame) -> DataFrame:
+def extract_graphql_offers(landed: DataFrame, carry: bool = False) -> DataFrame:
     """One raw offer per ``data.search.products.edges`` node."""
     pages = pages_of(landed, "graphql").select(
-        "page_seq", "category", F.try_parse_json("body").alias("v")
+        "page_seq", "category", F.try_parse_json("body").alias("v"), *_page(carry)
     )
     rows = pages.select(
-        "page_seq", "category",
+        "page_seq", "category", *_kept(carry),
         F.posexplode(_items(F.col("v"), "$.data.search.products.edges")).alias("position", "e"),
     )
     e = F.col("e")
@@ -80,6 +96,7 @@ def extract_graphql_offers(landed: DataFrame) -> DataFrame:
         _money(e, "$.node.offers.offers[0].price").alias("first_price"),
         "category",
         F.try_variant_get(e, "$.node", "variant").isNull().alias("_unparsable"),
+        *_kept(carry),
     )
 
 
@@ -115,13 +132,14 @@ def _json_unescape(raw: Column) -> Column:
     )
 
 
-def extract_embedded_offers(landed: DataFrame) -> DataFrame:
+def extract_embedded_offers(landed: DataFrame, carry: bool = False) -> DataFrame:
     """Every ``EcommerceProduct`` record found in a text page, in body order."""
     pages = pages_of(landed, "embedded").select(
-        "page_seq", F.regexp_extract_all("body", F.lit(EMBEDDED_RECORD), 0).alias("recs")
+        "page_seq", F.regexp_extract_all("body", F.lit(EMBEDDED_RECORD), 0).alias("recs"),
+        *_page(carry),
     )
     rows = pages.select(
-        "page_seq",
+        "page_seq", *_kept(carry),
         F.size("recs").cast("int").alias("raw_count"),
         F.posexplode("recs").alias("position", "rec"),
     )
@@ -139,6 +157,7 @@ def extract_embedded_offers(landed: DataFrame) -> DataFrame:
         field(5).try_cast("double").cast(schemas.MONEY).alias("price"),
         field(6).try_cast("double").cast(schemas.MONEY).alias("discount"),
         "raw_count",
+        *_kept(carry),
     )
 
 
@@ -199,7 +218,7 @@ _SLUG_TAG = (
 )
 
 
-def html_forms(landed: DataFrame, ok_only: bool = True) -> DataFrame:
+def html_forms(landed: DataFrame, ok_only: bool = True, carry: bool = False) -> DataFrame:
     """Product forms of HTML pages with their opening tag, slug and image.
 
     The cleaned page is split before every ``<form``; segment k holds form k
@@ -208,13 +227,13 @@ def html_forms(landed: DataFrame, ok_only: bool = True) -> DataFrame:
     array work inside one row, so no shuffle is needed.
     """
     pages = pages_of(landed, "html", ok_only).select(
-        "page_seq", "category",
+        "page_seq", "category", *_page(carry),
         F.split(strip_comments_and_scripts(F.col("body")), r"(?i)(?=<form\b)").alias("segs"),
     )
     last_img = F.transform(
         "segs", lambda s: F.try_element_at(F.regexp_extract_all(s, F.lit(_IMG_TAG), 0), F.lit(-1))
     )
-    pages = pages.select("page_seq", "category", "segs", last_img.alias("imgs"))
+    pages = pages.select("page_seq", "category", "segs", last_img.alias("imgs"), *_kept(carry))
     forms = F.filter(
         F.transform(
             "segs",
@@ -231,7 +250,7 @@ def html_forms(landed: DataFrame, ok_only: bool = True) -> DataFrame:
         ),
         lambda f: (f["tag"] != "") & _has_class(f["tag"], "product-form"),
     )
-    rows = pages.select("page_seq", "category", F.posexplode(forms).alias("position", "f"))
+    rows = pages.select("page_seq", "category", *_kept(carry), F.posexplode(forms).alias("position", "f"))
     img = F.col("f.img")
     return rows.select(
         "page_seq",
@@ -242,6 +261,7 @@ def html_forms(landed: DataFrame, ok_only: bool = True) -> DataFrame:
         F.when(img.isNull(), F.lit("N/A"))
         .otherwise(F.coalesce(attribute(img, "data-src"), attribute(img, "src"), F.lit("N/A")))
         .alias("image_url"),
+        *_kept(carry),
     )
 
 
@@ -250,9 +270,9 @@ def preceding_images(landed: DataFrame) -> DataFrame:
     return html_forms(landed, ok_only=False).select("page_seq", "position", "image_url")
 
 
-def extract_html_offers(landed: DataFrame) -> DataFrame:
+def extract_html_offers(landed: DataFrame, carry: bool = False) -> DataFrame:
     """One raw offer per product form, fields read from its ``data-json``."""
-    forms = html_forms(landed).withColumn("v", F.try_parse_json("data_json"))
+    forms = html_forms(landed, carry=carry).withColumn("v", F.try_parse_json("data_json"))
     v = F.col("v")
     ok = v.isNotNull()
 
@@ -269,6 +289,7 @@ def extract_html_offers(landed: DataFrame) -> DataFrame:
         from_json(_str(v, "$.item_category2")).alias("subcategory"),
         "image_url",
         (~ok).alias("_unparsable"),
+        *_kept(carry),
     )
 
 
@@ -282,10 +303,10 @@ def page_signatures(landed: DataFrame) -> DataFrame:
     return stats.select("page_seq", "signature")
 
 
-def html_page_stats(landed: DataFrame) -> DataFrame:
-    """Form count and signature per HTML page, computed inside the row."""
-    segs = F.split(strip_comments_and_scripts(F.col("body")), r"(?i)(?=<form\b)")
-    segs_forms = F.filter(
+def _html_stats(body: Column) -> Column:
+    """(items, signature) of an HTML page, computed inside the row."""
+    segs = F.split(strip_comments_and_scripts(body), r"(?i)(?=<form\b)")
+    forms = F.filter(
         F.transform(
             segs,
             lambda s: F.struct(
@@ -295,33 +316,39 @@ def html_page_stats(landed: DataFrame) -> DataFrame:
         ),
         lambda f: (f["tag"] != "") & _has_class(f["tag"], "product-form"),
     )
-    forms = segs_forms
     sids = F.transform(
-        segs_forms,
+        forms,
         lambda s: F.coalesce(
             _str(F.try_parse_json(attribute(s["tag"], "data-json")), "$.item_id"),
             attribute(F.regexp_extract(s["body"], _SLUG_TAG, 0), "value"),
             F.lit(""),
         ),
     )
+    return F.struct(F.size(forms).alias("items"), F.array_join(sids, "|").alias("signature"))
+
+
+def html_page_stats(landed: DataFrame) -> DataFrame:
+    """Form count and signature per HTML page, computed inside the row."""
+    st = _html_stats(F.col("body"))
     return landed.where(F.col("format") == "html").select(
         "page_seq",
-        F.size(forms).alias("items"),
+        st["items"].alias("items"),
         F.lit(None).cast("bigint").alias("declared"),
-        F.array_join(sids, "|").alias("signature"),
+        st["signature"].alias("signature"),
     )
 
 
 # ------------------------------------------------------------------------ Feed
 
 
-def extract_feed_offers(landed: DataFrame) -> DataFrame:
+def extract_feed_offers(landed: DataFrame, carry: bool = False) -> DataFrame:
     """One raw offer per ``return.products`` element of REST feed pages."""
     pages = pages_of(landed, "feed").select(
-        "page_seq", "subcategory", _items(F.try_parse_json("body"), "$.return.products").alias("ps")
+        "page_seq", "subcategory", _items(F.try_parse_json("body"), "$.return.products").alias("ps"),
+        *_page(carry),
     )
     rows = pages.select(
-        "page_seq", "subcategory",
+        "page_seq", "subcategory", *_kept(carry),
         F.size("ps").cast("int").alias("raw_count"),
         F.posexplode("ps").alias("position", "p"),
     )
@@ -340,6 +367,7 @@ def extract_feed_offers(landed: DataFrame) -> DataFrame:
         F.col("subcategory").alias("requested_subcategory"),
         "raw_count",
         F.try_variant_get(p, "$", "map<string,variant>").isNull().alias("_unparsable"),
+        *_kept(carry),
     )
 
 
@@ -354,13 +382,14 @@ def feed_page_stats(landed: DataFrame) -> DataFrame:
 # ----------------------------------------------------------- Grid and detail
 
 
-def extract_listing_ids(landed: DataFrame) -> DataFrame:
+def extract_listing_ids(landed: DataFrame, carry: bool = False) -> DataFrame:
     """Listed product ids and the declared total of search grid pages."""
     pages = pages_of(landed, "grid").select(
-        "page_seq", "run_id", "market", "category", F.try_parse_json("body").alias("v")
+        "page_seq", "run_id", "market", "category", F.try_parse_json("body").alias("v"),
+        *_page(carry),
     )
     rows = pages.select(
-        "page_seq", "run_id", "market", "category",
+        "page_seq", "run_id", "market", "category", *_kept(carry),
         F.try_variant_get("v", "$.productSearch.count", "int").alias("declared_count"),
         F.posexplode(_items(F.col("v"), "$.productSearch.productIds")).alias("position", "e"),
     )
@@ -372,6 +401,7 @@ def extract_listing_ids(landed: DataFrame) -> DataFrame:
         "declared_count",
         "category",
         "market",
+        *_kept(carry),
     )
 
 
@@ -387,7 +417,7 @@ def grid_page_stats(landed: DataFrame) -> DataFrame:
 def extract_detail_offers(landed: DataFrame) -> DataFrame:
     """One raw offer per product detail page with valid JSON."""
     pages = pages_of(landed, "detail").select(
-        "page_seq", "run_id", "market", "request_key", F.try_parse_json("body").alias("v")
+        "page_seq", "run_id", "market", "request_key", "fetched_at", F.try_parse_json("body").alias("v")
     ).where(F.col("v").isNotNull())
     v = F.col("v")
     return pages.select(
@@ -398,10 +428,11 @@ def extract_detail_offers(landed: DataFrame) -> DataFrame:
         _money(v, "$.product.price.sales.value").alias("price"),
         F.coalesce(_str(v, "$.product.images.large[0].absURL"), F.lit("")).alias("image_url"),
         "market",
+        "fetched_at",
     )
 
 
-def listing_details(landed: DataFrame) -> DataFrame:
+def listing_details(landed: DataFrame, carry: bool = False) -> DataFrame:
     """Grid ids joined to their detail page of the same run and market.
 
     When a run holds several detail pages for one id, the latest page wins;
@@ -409,10 +440,12 @@ def listing_details(landed: DataFrame) -> DataFrame:
     (run, market, id), so the join is an ordinary shuffled equi-join whose
     sides are each reduced first.
     """
-    ids = extract_listing_ids(landed)
+    ids = extract_listing_ids(landed, carry)
     details = extract_detail_offers(landed)
     latest = details.groupBy("run_id", "market", "source_id").agg(
-        F.max_by(F.struct("page_seq", "name", "brand", "price", "image_url"), "page_seq").alias("d")
+        F.max_by(
+            F.struct("page_seq", "name", "brand", "price", "image_url", "fetched_at"), "page_seq"
+        ).alias("d")
     )
     joined = ids.join(latest, ["run_id", "market", "source_id"], "inner")
     return joined.select(
@@ -425,6 +458,7 @@ def listing_details(landed: DataFrame) -> DataFrame:
         F.col("d.price").alias("price"),
         F.col("d.image_url").alias("image_url"),
         F.upper("category").alias("category"),
+        *([F.col("d.fetched_at").alias("detail_fetched_at"), "_page"] if carry else []),
     )
 
 
@@ -578,3 +612,35 @@ def upsert_links(links: DataFrame) -> DataFrame:
     rows = links.withColumn("seq", seq)
     best = rows.groupBy("url").agg(F.max_by(F.struct("name", "category", "seq"), "seq").alias("w"))
     return best.select("url", "w.name", "w.category", "w.seq")
+
+
+def page_stats(fmt: Column, body: Column) -> Column:
+    """Item count, declared total and signature of a paginated page.
+
+    One ``CASE`` over the format, so each page is parsed once, inside its
+    own row, and only the branch of its format is evaluated.
+    """
+    v = F.try_parse_json(body)
+    null_count = F.lit(None).cast("bigint")
+    null_sig = F.lit(None).cast("string")
+
+    def stats(items: Column, declared: Column = null_count, signature: Column = null_sig) -> Column:
+        return F.struct(
+            items.cast("int").alias("items"), declared.cast("bigint").alias("declared"),
+            signature.alias("signature"),
+        )
+
+    html = _html_stats(body)
+    return (
+        F.when(fmt == "graphql", stats(
+            F.size(_items(v, "$.data.search.products.edges")),
+            F.try_variant_get(v, "$.data.search.products.pageInfo.totalCount", "bigint"),
+        ))
+        .when(fmt == "embedded", stats(F.size(F.regexp_extract_all(body, F.lit(EMBEDDED_RECORD), 0))))
+        .when(fmt == "html", stats(html["items"], null_count, html["signature"]))
+        .when(fmt == "feed", stats(F.size(_items(v, "$.return.products"))))
+        .when(fmt == "grid", stats(
+            F.size(_items(v, "$.productSearch.productIds")),
+            F.try_variant_get(v, "$.productSearch.count", "bigint"),
+        ))
+    )
