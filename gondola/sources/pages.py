@@ -88,7 +88,7 @@ def extract_graphql_offers(landed: DataFrame, carry: bool = False) -> DataFrame:
         "page_seq",
         F.col("position").cast("int").alias("position"),
         _str(e, "$.node.id").alias("source_id"),
-        F.coalesce(F.upper(F.trim(name)), F.lit("N/A")).alias("name"),
+        F.coalesce(F.upper(text.strip_edges(name)), F.lit("N/A")).alias("name"),
         F.coalesce(brand, F.lit("N/A")).alias("brand"),
         F.when(F.length(gtin) >= 12, gtin).otherwise(F.lit("N/A")).alias("ean"),
         F.coalesce(image, F.lit("N/A")).alias("image_url"),
