@@ -5,11 +5,12 @@ one task. A single listing may hold a third of all offers, so the previous
 row of each row is found in time chunks instead:
 
 1. give every row a chunk that is contiguous in the sort order (by default
-   the day of the first order column), so a hot key is spread over many
-   (key, chunk) groups;
+   the minute of the first order column), so a hot key is spread over many
+   (key, chunk) groups, each holding only the rows of one minute;
 2. take ``lag`` inside each (key, chunk);
 3. patch the first row of a chunk with the last row of the key's previous
-   chunk, read from a small table with one row per (key, chunk).
+   chunk, read from a narrow table with one row per (key, chunk); even the
+   hottest key has at most one such row per minute of its history.
 
 The chunk is a pure function of the row, so retries and recomputation give
 the same assignment.
@@ -22,12 +23,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_MINUTE = 60_000_000
 
 
-def day_chunk(col: str) -> Column:
-    """Whole days since the epoch of a timestamp column."""
-    return F.floor(F.unix_micros(F.col(col)) / F.lit(MICROS_PER_DAY))
+def time_chunk(col: str, width_micros: int = MICROS_PER_MINUTE) -> Column:
+    """Whole ``width_micros`` periods since the epoch of a timestamp column."""
+    return F.floor(F.unix_micros(F.col(col)) / F.lit(width_micros))
 
 
 def with_previous(
@@ -41,10 +42,10 @@ def with_previous(
     ``order``) and ``is_first`` (true on the key's first row).
 
     ``chunk`` must not decrease along ``order`` within a key; it defaults to
-    the day of ``order[0]``. Identical copies are adjacent and see each other
+    the minute of ``order[0]``. Identical copies are adjacent and see each other
     as previous rows.
     """
-    chunk = day_chunk(order[0]) if chunk is None else chunk
+    chunk = time_chunk(order[0]) if chunk is None else chunk
     local = df.withColumn("_chunk", F.coalesce(chunk, F.lit(-(2**62)).cast("bigint")))
     w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     local = local.withColumns({"_prev": F.lag(value).over(w), "_pos": F.row_number().over(w)})
