@@ -43,7 +43,7 @@ def test_html_forms_images_and_signature(spark):
     pages = landed(spark, [(1, "html", HTML, {})])
     offers = as_dicts(P.extract_html_offers(pages))
     assert [o["source_id"] for o in offers] == ["1", "p-2", "p-3"]
-    assert offers[0]["name"] == "Caf&eacute; & Leite"
+    assert offers[0]["name"] == "Café & Leite"
     assert float(offers[0]["price"]) == 10.5 and offers[0]["category"] == "BEBIDAS"
     assert offers[1]["name"] == "Sem id" and offers[1]["category"] == "CAT"
     assert offers[2]["name"] is None and offers[2]["price"] is None
@@ -188,3 +188,11 @@ def test_trim_page_runs(spark):
         (42, "feed", feed(30), {"page_no": 3, "subcategory": "8"}),
     ])
     assert sorted(r["page_seq"] for r in O.trim_page_runs(pages).collect()) == [30, 31, 40]
+
+
+def test_decode_entities(spark):
+    df = spark.createDataFrame(
+        [("Caf&eacute; &amp; P&#227;o &#x27;x&#39; &amp;quot; &bogus; & &#0; a&b",), (None,), ("plain",)], "t string"
+    )
+    got = [r[0] for r in df.select(P.decode_entities(df["t"])).collect()]
+    assert got == ["Café & Pão 'x' &quot; &bogus; & &#0; a&b", None, "plain"]
