@@ -13,7 +13,12 @@ SQL = jobs.reference_sql()
 def test_job_matches_sql(spark, data_dir, folder, name):
     base = data_dir / folder
     df = getattr(jobs, name)(spark, str(base))
-    got = rows_of_spark(df, df.columns)
-    want = rows_of_duck(duck(base), SQL[name], df.columns)
+    con = duck(base)
+    # The SQL states every column of the job, or a subset (for example one
+    # without the Unicode name key, which DuckDB cannot build).
+    columns = [c for c in df.columns if c in con.sql(SQL[name]).columns]
+    assert len(columns) >= len(con.sql(SQL[name]).columns)
+    got = rows_of_spark(df, columns)
+    want = rows_of_duck(con, SQL[name], columns)
     assert len(got) == len(want)
     assert got == want
