@@ -460,3 +460,18 @@ def reference_sql() -> dict[str, str]:
     with the job's default parameters; the tests compare the two.
     """
     return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
+
+
+# ------------------------------------------------------------ comparison
+
+
+def market_price_spread(spark, base):
+    from gondola.operators import comparison
+
+    return comparison.market_price_spread(_t(spark, base, "price_facts"))
+
+
+def cheapest_equivalents(spark, base):
+    from gondola.operators import comparison
+
+    return comparison.cheapest_equivalents(_t(spark, base, "equivalent_edges"), _t(spark, base, "price_facts"))
