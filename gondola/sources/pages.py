@@ -181,9 +181,27 @@ _ENTITY_TOKENS = r"&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]*;|
 
 
 @lru_cache(maxsize=1)
-def _named_entities_json() -> str:
-    """The HTML5 named character references that end with ';', as JSON."""
-    return json.dumps({"&" + k: v for k, v in html_entities.html5.items() if k.endswith(";")})
+def _named_entities() -> Column:
+    """The HTML5 named character references that end with ';', as a map.
+
+    Built once: an expression is independent of the session, so every plan
+    shares this one literal instead of shipping the table again.
+    """
+    table = {"&" + k: v for k, v in html_entities.html5.items() if k.endswith(";")}
+    return F.from_json(F.lit(json.dumps(table)), "map<string,string>")
+
+
+# References common in attribute values such as URLs, decoded with '&amp;'
+# last so '&amp;quot;' stays the text '&quot;'.
+COMMON_ENTITIES = [("&quot;", '"'), ("&#34;", '"'), ("&#39;", "'"), ("&apos;", "'"),
+                   ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")]
+
+
+def decode_common_entities(col: Column) -> Column:
+    """Decode only the few references that appear in URLs and ids."""
+    for entity, char in COMMON_ENTITIES:
+        col = F.replace(col, F.lit(entity), F.lit(char))
+    return col
 
 
 def decode_entities(col: Column) -> Column:
@@ -191,7 +209,7 @@ def decode_entities(col: Column) -> Column:
     ``&quot;``): numeric ones through UTF-32, named ones through a map of the
     HTML5 names; anything unknown is kept as written.
     """
-    named = F.from_json(F.lit(_named_entities_json()), "map<string,string>")
+    named = _named_entities()
 
     def one(t: Column) -> Column:
         dec = F.when(t.rlike(r"^&#[0-9]+;$"), F.regexp_extract(t, r"[0-9]+", 0).cast("bigint"))
@@ -214,8 +232,12 @@ def strip_comments_and_scripts(body: Column) -> Column:
     return F.regexp_replace(body, r"(?is)<script\b" + _ATTRS + r">.*?</script\s*>", "")
 
 
-def attribute(tag: Column, name: str) -> Column:
-    """Value of attribute ``name`` in a tag (either quote style or bare)."""
+def attribute(tag: Column, name: str, decode: str = "full") -> Column:
+    """Value of attribute ``name`` in a tag (either quote style or bare).
+
+    ``decode`` is ``'full'`` (every character reference), ``'common'`` (the
+    few that appear in URLs and ids) or ``'none'`` (class lists).
+    """
     pattern = r"""(?is)[\s"']""" + name + r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
     found = F.regexp_extract(tag, pattern, 0) != ""
     value = F.concat(
@@ -223,11 +245,15 @@ def attribute(tag: Column, name: str) -> Column:
         F.regexp_extract(tag, pattern, 2),
         F.regexp_extract(tag, pattern, 3),
     )
-    return F.when(found, decode_entities(value))
+    if decode == "full":
+        value = decode_entities(value)
+    elif decode == "common":
+        value = decode_common_entities(value)
+    return F.when(found, value)
 
 
 def _has_class(tag: Column, cls: str) -> Column:
-    classes = F.split(F.trim(F.coalesce(attribute(tag, "class"), F.lit(""))), r"\s+")
+    classes = F.split(F.trim(F.coalesce(attribute(tag, "class", "none"), F.lit(""))), r"\s+")
     return F.array_contains(classes, cls)
 
 
@@ -279,9 +305,11 @@ def html_forms(landed: DataFrame, ok_only: bool = True, carry: bool = False) ->
         F.col("position").cast("int").alias("position"),
         "category",
         attribute(F.col("f.tag"), "data-json").alias("data_json"),
-        attribute(F.col("f.slug_tag"), "value").alias("slug"),
+        attribute(F.col("f.slug_tag"), "value", "common").alias("slug"),
         F.when(img.isNull(), F.lit("N/A"))
-        .otherwise(F.coalesce(attribute(img, "data-src"), attribute(img, "src"), F.lit("N/A")))
+        .otherwise(
+            F.coalesce(attribute(img, "data-src", "common"), attribute(img, "src", "common"), F.lit("N/A"))
+        )
         .alias("image_url"),
         *_kept(carry),
     )
@@ -342,7 +370,7 @@ def _html_stats(body: Column) -> Column:
         forms,
         lambda s: F.coalesce(
             _str(F.try_parse_json(attribute(s["tag"], "data-json")), "$.item_id"),
-            attribute(F.regexp_extract(s["body"], _SLUG_TAG, 0), "value"),
+            attribute(F.regexp_extract(s["body"], _SLUG_TAG, 0), "value", "common"),
             F.lit(""),
         ),
     )
@@ -601,7 +629,7 @@ def extract_product_links(
                 "as",
                 lambda a: F.array_contains(
                     F.split(
-                        F.trim(F.coalesce(attribute(F.regexp_extract(a, r"(?is)^<a\b" + _ATTRS + ">", 0), "class"), F.lit(""))),
+                        F.trim(F.coalesce(attribute(F.regexp_extract(a, r"(?is)^<a\b" + _ATTRS + ">", 0), "class", "none"), F.lit(""))),
                         r"\s+",
                     ),
                     anchor_class,
@@ -611,7 +639,7 @@ def extract_product_links(
         ).alias("as"),
     )
     rows = pages.select("page_seq", "category", F.posexplode("as").alias("position", "a"))
-    href = attribute(F.regexp_extract("a", r"(?is)^<a\b" + _ATTRS + ">", 0), "href")
+    href = attribute(F.regexp_extract("a", r"(?is)^<a\b" + _ATTRS + ">", 0), "href", "common")
     span = F.regexp_extract(
         "a",
         r"""(?is)<span\b(?:[^>"']|"[^"]*"|'[^']*')*?class\s*=\s*["'][^"']*\bproduct-name\b[^"']*["']"""
