@@ -107,7 +107,7 @@ def validate_offers(spark, base):
 def first_sku_per_category(spark, base):
     landed = _t(spark, base, "landed_pages")
     accepted = O.validated_offers(O.raw_offers(landed)).where(F.col("reason").isNull())
-    return O.first_sku_per_category(accepted, landed)
+    return O.first_sku_per_category(accepted)
 
 
 def canonical_offers(spark, base):
