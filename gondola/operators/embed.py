@@ -9,16 +9,23 @@ on batching or on the other rows.
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola import schemas
 from gondola.functions import text
 
+# Functions of this module run inside Python workers; pickle them by value
+# so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 DIMENSIONS = 384
 
 Encoder = Callable[[str], "np.ndarray"]

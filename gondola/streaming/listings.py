@@ -16,11 +16,13 @@ restarted query neither loses nor repeats output:
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -33,6 +35,11 @@ from gondola.operators.prices import latest_prices
 from gondola.session import shared_dir
 
 
+# Functions of this module run inside Python workers; pickle them by value
+# so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
