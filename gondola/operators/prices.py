@@ -183,11 +183,26 @@ def append_prices(candidates: DataFrame, facts: DataFrame) -> DataFrame:
     return existing.unionByName(new_facts(candidates, facts))
 
 
+def products_after_insert(listings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(name_key, product_id) of the catalogue once unseen names are inserted.
+
+    The migration inserts the products of unseen names before it publishes
+    prices, so every listing with a name key finds its product; new ids are
+    the MD5 of the name, as the insert gives them.
+    """
+    known = catalog.select(F.col("name").alias("name_key"), "product_id")
+    keys = listings.select(name_key(listings).alias("name_key")).where(F.col("name_key").isNotNull())
+    new = keys.distinct().join(known, "name_key", "left_anti").select(
+        "name_key", text.product_id_of(F.col("name_key")).alias("product_id")
+    )
+    return known.unionByName(new)
+
+
 def migration_candidates(listings: DataFrame, catalog: DataFrame, markets: DataFrame) -> DataFrame:
-    """Unnested candidate facts of listings whose name finds a product."""
+    """Unnested candidate facts of every listing, resolved against the
+    catalogue after the migration's product insert."""
     cand = unnest_price_facts(listings, markets)
-    products = catalog.select(F.col("name").alias("name_key"), "product_id")
-    return cand.join(products, "name_key")
+    return cand.join(products_after_insert(listings, catalog), "name_key")
 
 
 def migration_facts(
