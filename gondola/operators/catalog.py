@@ -135,7 +135,8 @@ def catalog_candidates(dedup: DataFrame) -> DataFrame:
         F.col("brand"),
         text.valid_barcode(F.col("ean")).alias("barcode"),
         F.col("image_url"),
-        rules.classify_sync(text.normalize_name(F.col("name_key")), F.col("category")).alias("category_id"),
+        # Classified like any listing: by the key of the winning listing's name.
+        rules.classify_sync(text.normalize_name(F.col("name")), F.col("category")).alias("category_id"),
     )
 
 
