@@ -225,6 +225,12 @@ def daily_price_stream(
         "name_key", F.coalesce(F.when(F.col("name_norm") != "", F.col("name_norm")), F.when(F.col("name") != "", F.col("name")))
     )
     rows = with_market_id(rows, markets, "inner").join(products, "name_key")
+    # Days that already hold a published fact emit nothing: their rows are
+    # dropped by a stream-static anti join before the windowed aggregation.
+    have = facts.select("product_id", "market_id", F.to_date("collected_at").alias("day")).distinct()
+    rows = rows.withColumn("day", F.to_date("collected_at")).join(
+        have, ["product_id", "market_id", "day"], "left_anti"
+    )
     days = rows.groupBy(
         "product_id", F.col("market_id").cast("int").alias("market_id"),
         F.window("collected_at", "1 day").alias("w"),
@@ -242,8 +248,6 @@ def daily_price_stream(
         .start()
     )
     query.awaitTermination()
-    have = facts.select("product_id", "market_id", F.to_date("collected_at").alias("day")).distinct()
-    result = spark.read.schema(
+    return spark.read.schema(
         "product_id string, market_id int, day date, price decimal(12,2), collected_at timestamp"
     ).parquet(output)
-    return result.join(have, ["product_id", "market_id", "day"], "left_anti")
