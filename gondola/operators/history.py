@@ -66,21 +66,29 @@ def _newest(cols) -> Column:
     return F.max_by(F.struct(*cols), F.struct(*ORDER))
 
 
-def _folded_offers(state: DataFrame, offers: DataFrame) -> DataFrame:
-    """Offers newer than their listing's state time, with the history seed."""
+def _folded_offers(state: DataFrame | None, offers: DataFrame) -> DataFrame:
+    """Offers newer than their listing's state time, with the history seed.
+
+    Without a state every priced offer is folded and no join is planned.
+    """
+    rows = priced_offers(offers)
+    if state is None:
+        return rows.withColumns(
+            {"_seed": F.lit(None).cast(schemas.MONEY), "_has_history": F.lit(False)}
+        )
     seeds = state.select(
         *LISTING_KEY,
         F.col("collected_at").alias("_state_time"),
         F.try_element_at(F.col("history"), F.lit(-1))["price"].alias("_seed"),
         (F.size(F.coalesce("history", empty_history())) > 0).alias("_has_history"),
     )
-    rows = priced_offers(offers).join(seeds, LISTING_KEY, "left")
+    rows = rows.join(seeds, LISTING_KEY, "left")
     return rows.where(
         F.col("_state_time").isNull() | (F.col("collected_at") > F.col("_state_time"))
     )
 
 
-def fold_offers(state: DataFrame, offers: DataFrame) -> DataFrame:
+def fold_offers(state: DataFrame | None, offers: DataFrame) -> DataFrame:
     """Per listing: newest attributes, new history entries and new extremes."""
     folded = _folded_offers(state, offers)
     marked = with_previous(folded, LISTING_KEY, ORDER, "price")
@@ -100,6 +108,10 @@ def fold_offers(state: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
+def _entries_as_history(entries: Column) -> Column:
+    return F.transform(entries, lambda e: F.struct(e["day"].alias("day"), e["price"].alias("price")))
+
+
 def merge_listings(state: DataFrame, offers: DataFrame) -> DataFrame:
     """Upsert offers into the listing state (one row per listing of either).
 
@@ -108,9 +120,7 @@ def merge_listings(state: DataFrame, offers: DataFrame) -> DataFrame:
     offers twice changes nothing, because the second time none is newer.
     """
     folded = fold_offers(state, offers)
-    new_entries = F.transform(
-        F.col("f.entries"), lambda e: F.struct(e["day"].alias("day"), e["price"].alias("price"))
-    )
+    new_entries = _entries_as_history(F.col("f.entries"))
     s = state.alias("s")
     joined = s.join(folded.alias("f"), LISTING_KEY, "full_outer")
     has_new = F.col("f.cur").isNotNull()
@@ -145,10 +155,25 @@ def merge_listings(state: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def rebuild_listings(offers: DataFrame) -> DataFrame:
-    """The state rebuilt from the whole offer log, so late rows fall in place."""
-    spark = offers.sparkSession
-    empty = spark.createDataFrame([], schemas.LISTING_STATE)
-    return merge_listings(empty, offers)
+    """The state rebuilt from the whole offer log, so late rows fall in place.
+
+    The same fold as :func:`merge_listings` over an empty state, planned
+    without the state joins.
+    """
+    folded = fold_offers(None, offers)
+    history = _entries_as_history(F.col("entries"))
+    out = folded.select(
+        *LISTING_KEY,
+        *[F.col(f"cur.{c}").alias(c) for c in CURRENT_COLUMNS],
+        text.normalize_name(F.col("cur.name")).alias("name_norm"),
+        history.alias("history"),
+        F.size(history).cast("bigint").alias("n_points"),
+        F.col("new_min").alias("min_price"),
+        F.col("new_max").alias("max_price"),
+        F.lit(None).cast(schemas.MONEY).alias("legacy_price"),
+        F.lit(None).cast("timestamp").alias("legacy_collected_at"),
+    )
+    return out.select(*schemas.LISTING_COLUMNS)
 
 
 def nest_price_history(legacy: DataFrame) -> DataFrame:
