@@ -56,3 +56,35 @@ def cheapest_equivalents(edges: DataFrame, facts: DataFrame) -> DataFrame:
         F.col("b.price").alias("price"),
         F.col("b.score").alias("score"),
     )
+
+
+def price_change_report(facts: DataFrame) -> DataFrame:
+    """Per (product, market): facts, price changes and when the last one was.
+
+    A change is a fact whose price differs from the previous fact in time
+    order (then price order). The previous fact is found with the chunked
+    window of :mod:`gondola.operators.ordering`, so a product-market holding
+    a large share of the facts is still spread over many tasks.
+    """
+    from gondola.operators.ordering import with_previous
+
+    keys = ["product_id", "market_id"]
+    marked = with_previous(
+        facts.select(*keys, "collected_at", "price"), keys, ["collected_at", "price"], "price"
+    )
+    changed = ~F.col("is_first") & ~F.col("price").eqNullSafe(F.col("prev_price"))
+    per = marked.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.count_if(changed).alias("changes"),
+        F.min("collected_at").alias("first_seen"),
+        F.max("collected_at").alias("last_seen"),
+        F.max(F.struct(F.col("collected_at"), (-F.col("price")).alias("neg"))).alias("latest"),
+        F.max(F.when(changed, F.col("collected_at"))).alias("last_change_at"),
+    )
+    return per.select(
+        "product_id", F.col("market_id").cast("int"),
+        F.col("facts").cast("bigint"), F.col("changes").cast("bigint"),
+        "first_seen", "last_seen",
+        (-F.col("latest.neg")).cast("decimal(12,2)").alias("last_price"),
+        "last_change_at",
+    )

@@ -475,3 +475,9 @@ def cheapest_equivalents(spark, base):
     from gondola.operators import comparison
 
     return comparison.cheapest_equivalents(_t(spark, base, "equivalent_edges"), _t(spark, base, "price_facts"))
+
+
+def price_change_report(spark, base):
+    from gondola.operators import comparison
+
+    return comparison.price_change_report(_t(spark, base, "price_facts"))
