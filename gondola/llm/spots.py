@@ -8,6 +8,8 @@ two fingerprints are alike as their sets are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,30 +22,40 @@ ANCHORS = [
     "el", "los", "las", "y", "en", "por", "con", "para", "del", "se", "no",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "ein", "eine", "nicht", "auf",
 ]
+# A common word between spaces; words are grouped by their first letter, so
+# that most others are told apart by it.
+ANCHOR = " (?:{})(?= )".format("|".join(
+    f"{first}(?:{'|'.join(a[1:] for a in ANCHORS if a[0] == first)})" for first in sorted({a[0] for a in ANCHORS})
+))
 # Documents whose ids share a block of this many are ordered together.
 ID_BLOCK = 1024
 
 
-def signatures(text: Column) -> Column:
-    """Sorted distinct 32-bit signatures of a text.
+def add_signatures(docs: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: the sorted distinct 32-bit signatures of column ``text``.
 
     A text without common words gives one signature per pair of words, and a
     text without words (or of one word) the checksum of the whole text, so
-    every text has a fingerprint and equal texts have equal ones.
+    every text has a fingerprint and equal texts have equal ones. Each step is
+    a column of its own, so that Spark computes it once.
     """
-    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", " "))
-    # "out of the old house" becomes "out", "of_the_old", "house".
-    units = F.split(F.regexp_replace(words, rf"(?<![^ ])({'|'.join(ANCHORS)}) ", "$1_"), " ")
-
-    def chain(unit: Column, following: Column) -> Column:
-        return F.hash(unit, F.substring_index(following, "_", -1))
-
-    pairs = F.zip_with(units, F.slice(units, 2, F.size(units)), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    pairs = F.filter(pairs, lambda p: p["b"].isNotNull())
-    anchored = F.filter(pairs, lambda p: F.contains(p["a"], F.lit("_")))
-    chosen = F.when(F.size(anchored) > 0, anchored).otherwise(pairs)
-    found = F.array_sort(F.array_distinct(F.transform(chosen, lambda p: chain(p["a"], p["b"]))))
-    return F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(text)))
+    units = f"{name}_units"
+    words = F.concat(F.lit(" "), F.ltrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", " ")))
+    # "Out of the old house" becomes "out", "of_ the_ old", "house".
+    joined = F.split(F.ltrim(F.regexp_replace(words, ANCHOR, "$0_")), " (?<!_ )")
+
+    def chains(condition: Callable[[Column], Column]) -> Column:
+        return F.array_compact(F.zip_with(units, F.slice(units, 2, F.size(units)), lambda unit, after: F.when(
+            after.isNotNull() & condition(unit), F.hash(unit, F.substring_index(after, "_ ", -1)),
+        )))
+
+    return (
+        docs.withColumn(units, joined)
+        .withColumn(name, chains(lambda unit: F.contains(unit, F.lit("_"))))
+        .withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(chains(lambda unit: F.lit(True))))
+        .withColumn(name, F.when(F.size(name) > 0, F.sort_array(F.array_distinct(name))).otherwise(F.array(F.hash(text))))
+        .drop(units)
+    )
 
 
 def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
@@ -63,17 +75,17 @@ def length_class(found: Column, least: float) -> Column:
 
 def as_text(found: Column) -> Column:
     """A fingerprint as a string: eight hexadecimal digits per signature."""
-    return F.array_join(F.transform(found, lambda s: F.lpad(F.lower(F.hex(s.cast("long").bitwiseAND(0xFFFFFFFF))), 8, "0")), "")
+    return F.lower(F.array_join(F.transform(found, lambda s: F.lpad(F.hex(s.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), ""))
 
 
-def with_next(docs: DataFrame, make: dict[str, Column], then: dict[str, Column]) -> DataFrame:
-    """Add columns that look at the next document by ascending ``doc_id``.
+def add_next(docs: DataFrame) -> DataFrame:
+    """Add ``next_text`` and ``next_found``: those of the following document.
 
-    After the last document comes the first. ``make`` may use ``next_text``;
-    ``then`` may use ``next_`` + name of each column in ``make``. Documents are
-    ordered within blocks of ids, and each block is handed the first document
-    of the one after it, so no task orders the whole table. Repeated ids are
-    ordered by text; null ids come first, null texts are empty.
+    Documents follow each other by ascending ``doc_id``; after the last comes
+    the first. They are ordered within blocks of ids, and each block is handed
+    the first document of the one after it, so no task orders the whole table.
+    Repeated ids are ordered by text; null ids come first, null texts are
+    empty. Adds the signatures as ``found``, too.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 62))).alias("id"), "doc_id",
                        F.coalesce("text", F.lit("")).alias("text"))
@@ -81,15 +93,16 @@ def with_next(docs: DataFrame, make: dict[str, Column], then: dict[str, Column])
     # One narrow row per block of ids.
     all_blocks = Window.orderBy("block")
     firsts = docs.groupBy(block.alias("block")).agg(F.min("id").alias("first_id"))
-    handed = keep(firsts.select(
-        "block", F.coalesce(F.lead("first_id").over(all_blocks), F.first("first_id").over(all_blocks)).alias("id"),
-    ), "next-blocks")
+    first_of_all = F.first("first_id").over(all_blocks)
+    handed = keep(firsts.select("block", F.coalesce(F.lead("first_id").over(all_blocks), first_of_all).alias("id")), "next-blocks")
     own = docs.select(block.alias("block"), F.lit(False).alias("handed"), "id", "doc_id", "text")
     lent = docs.join(handed, "id").select("block", F.lit(True).alias("handed"), "id", "doc_id", "text")
     in_block = Window.partitionBy("block").orderBy("handed", "id", "text")
-    seen = own.unionByName(lent).withColumn("next_text", F.lead("text").over(in_block)).withColumns(make)
-    seen = seen.withColumns({f"next_{name}": F.lead(name).over(in_block) for name in make})
-    return seen.where(~F.col("handed")).withColumns(then)
+    seen = add_signatures(own.unionByName(lent), "text", "found")
+    return (
+        seen.withColumns({"next_text": F.lead("text").over(in_block), "next_found": F.lead("found").over(in_block)})
+        .where(~F.col("handed")).drop("block", "handed", "id")
+    )
 
 
 def compare_neighbours(docs: DataFrame) -> DataFrame:
@@ -101,8 +114,7 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     n = F.char_length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), n - quarter), F.substr("next_text", F.lit(1), quarter))
-    found = with_next(docs, {"found": signatures(F.col("text"))}, {"edited": edited})
-    return found.withColumn("edited_found", signatures(F.col("edited"))).select(
+    return add_signatures(add_next(docs).withColumn("edited", edited), "edited", "edited_found").select(
         "doc_id",
         n.cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
