@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.llm import bpe, packing, personal_data, sharding, spots, url_rules
+from gondola.llm import (
+    bpe,
+    language,
+    main_text,
+    near_vectors,
+    packing,
+    personal_data,
+    sharding,
+    similar_texts,
+    spots,
+    url_rules,
+)
 from gondola.llm.tables import read_table
 
 # Hosts and paths that web pages are judged by.
@@ -47,6 +58,17 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spots.compare_neighbours(read_table(spark, folder, "documents"))
 
 
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share at least 0.8 of their word shingles."""
+    return similar_texts.join_similar(read_table(spark, folder, "documents"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text.main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Divide all documents into 16 shards with near equal bytes."""
     return sharding.shard_documents(read_table(spark, folder, "documents"), 16).select(
@@ -55,6 +77,15 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict each document's language; a fifth of them is never learned from."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    model = language.fit(docs.where(fold != 0))
+    docs = docs.select("doc_id", "text", F.coalesce(fold == 0, F.lit(False)).alias("held_out"))
+    return language.identify(docs, model).drop("text")
+
+
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of each document: counts of the base kinds and all spans."""
     docs = read_table(spark, folder, "documents").select("doc_id", personal_data.personal_spans(F.col("text")).alias("found"))
@@ -81,3 +112,9 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(PAGE_RULES, url_rules.RULES)
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def group_near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings whose cosine is at least 0.95; the first of each is kept."""
+    found = near_vectors.group_near_vectors(read_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
