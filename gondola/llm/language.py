@@ -88,20 +88,29 @@ class Model:
         return np.where(known, np.array(self.languages, dtype=object)[best], UNKNOWN), np.where(known, score, 0.0)
 
 
-def train(grams: np.ndarray, labels: list[str]) -> Model:
+def unit_rows(bits: np.ndarray) -> np.ndarray:
+    """Packed n-gram sets as rows of length one."""
+    table = np.unpackbits(bits, axis=1).astype(np.float32)
+    table /= np.sqrt(table.sum(axis=1, keepdims=True))
+    return table
+
+
+def train(bits: np.ndarray, labels: list[str]) -> Model:
     """Ridge regressions over the kernel's values against the landmarks.
 
-    Scoring a text takes its products with the landmarks and then with the
-    regressions; the two matrices are multiplied once, here.
+    ``bits`` has one packed n-gram set per row and is unpacked a few rows at a
+    time. Scoring a text takes its products with the landmarks and then with
+    the regressions; the two matrices are multiplied once, here.
     """
     languages = sorted(set(labels))
     if not languages:
         return Model([], np.zeros((GRAMS, 0), dtype=np.float32))
-    marks = grams[np.random.default_rng(7).permutation(len(grams))[:LANDMARKS]]
+    marks = unit_rows(bits[np.random.default_rng(7).permutation(len(bits))[:LANDMARKS]])
+    kernel = np.concatenate([unit_rows(bits[i:i + LANDMARKS]) @ marks.T for i in range(0, len(bits), LANDMARKS)])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-6 * values.max()
     whiten = vectors[:, good] / np.sqrt(values[good])
-    mapped = (grams @ marks.T) @ whiten
+    mapped = kernel @ whiten
     wanted = np.where(np.array(labels)[:, None] == np.array(languages), 1.0, -1.0)
     # Every language weighs the same, however many texts it has.
     weight = 1 / (wanted > 0).sum(axis=0)[[languages.index(label) for label in labels]][:, None]
@@ -136,8 +145,8 @@ def fit(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Model:
         .mapInPandas(run, "lang string, grams binary").collect()
     )
     rows.sort(key=lambda r: (r["lang"], bytes(r["grams"])))
-    grams = np.unpackbits(np.frombuffer(b"".join(r["grams"] for r in rows), dtype=np.uint8)).reshape(-1, GRAMS).astype(np.float32)
-    return train(grams / np.sqrt(grams.sum(axis=1, keepdims=True)), [r["lang"] for r in rows])
+    bits = np.frombuffer(b"".join(r["grams"] for r in rows), dtype=np.uint8).reshape(-1, GRAMS // 8)
+    return train(bits, [r["lang"] for r in rows])
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
