@@ -226,18 +226,20 @@ def claim_barcodes(new_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     smaller name key. Resolved with one aggregation per barcode, never a
     pairwise comparison.
     """
-    cand = new_rows.select("name_key", text.valid_barcode(F.col("ean")).alias("candidate"))
+    claims = new_rows.select("name_key", text.valid_barcode(F.col("ean")).alias("candidate"))
+    # Products without a valid barcode claim nothing and are in no join.
+    cand = claims.where(F.col("candidate").isNotNull())
+    without = claims.where(F.col("candidate").isNull()).select("name_key", F.col("candidate").alias("barcode"))
     taken = catalog.where(F.col("barcode").isNotNull()).select(F.col("barcode").alias("candidate")).distinct()
     first_claim = (
-        cand.where(F.col("candidate").isNotNull())
-        .join(taken, "candidate", "left_anti")
+        cand.join(taken, "candidate", "left_anti")
         .groupBy("candidate")
         .agg(F.min("name_key").alias("winner"))
     )
     return cand.join(first_claim, "candidate", "left").select(
         "name_key",
         F.when(F.col("winner") == F.col("name_key"), F.col("candidate")).alias("barcode"),
-    )
+    ).unionByName(without)
 
 
 def insert_new_products(listings: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -61,20 +61,19 @@ def cheapest_equivalents(edges: DataFrame, facts: DataFrame) -> DataFrame:
 def price_change_report(facts: DataFrame) -> DataFrame:
     """Per (product, market): facts, price changes and when the last one was.
 
-    A change is a fact whose price differs from the previous fact in time
-    order (then price order). The previous fact is found with the chunked
+    A change is a time whose price differs from the previous one; of several
+    facts at one time the lowest price counts. The previous fact is found with the chunked
     window of :mod:`gondola.operators.ordering`, so a product-market holding
     a large share of the facts is still spread over many tasks.
     """
     from gondola.operators.ordering import with_previous
 
     keys = ["product_id", "market_id"]
-    marked = with_previous(
-        facts.select(*keys, "collected_at", "price"), keys, ["collected_at", "price"], "price"
-    )
+    times = facts.groupBy(*keys, "collected_at").agg(F.min("price").alias("price"), F.count(F.lit(1)).alias("n"))
+    marked = with_previous(times, keys, ["collected_at"], "price")
     changed = ~F.col("is_first") & ~F.col("price").eqNullSafe(F.col("prev_price"))
     per = marked.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("facts"),
+        F.sum("n").alias("facts"),
         F.count_if(changed).alias("changes"),
         F.min("collected_at").alias("first_seen"),
         F.max("collected_at").alias("last_seen"),

@@ -1,8 +1,7 @@
 """Small fixed dimensions (markets, categories) and how they are joined.
 
 Both tables are fixed lists of a few rows that do not grow with the data.
-They are still broadcast only after their size is checked; a larger table
-falls back to an ordinary shuffled join.
+How they are joined is left to Spark, which broadcasts a table by its size.
 """
 
 from __future__ import annotations
@@ -10,20 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df``."""
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def market_ids(markets: DataFrame) -> DataFrame:
     """Display name or alias → market id."""
-    return small_side(markets.select("market", "market_id").dropDuplicates(["market"]))
+    return markets.select("market", "market_id").dropDuplicates(["market"])
 
 
 def resolve_markets(listings: DataFrame, markets: DataFrame) -> DataFrame:

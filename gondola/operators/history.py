@@ -66,42 +66,51 @@ def _newest(cols) -> Column:
     return F.max_by(F.struct(*cols), F.struct(*ORDER))
 
 
-def _folded_offers(state: DataFrame | None, offers: DataFrame) -> DataFrame:
-    """Offers newer than their listing's state time, with the history seed.
+def _state_seeds(state: DataFrame) -> DataFrame:
+    """What new offers are compared with: time, last price, and last ``seq``.
 
-    Without a state every priced offer is folded and no join is planned.
+    States written by a stream keep the ``seq`` of their newest offer, so that
+    offers of the same instant in a later batch still count as newer.
     """
-    rows = priced_offers(offers)
-    if state is None:
-        return rows.withColumns(
-            {"_seed": F.lit(None).cast(schemas.MONEY), "_has_history": F.lit(False)}
-        )
-    seeds = state.select(
+    last_seq = F.col("last_seq") if "last_seq" in state.columns else F.lit(None).cast("bigint")
+    return state.select(
         *LISTING_KEY,
         F.col("collected_at").alias("_state_time"),
+        last_seq.alias("_state_seq"),
         F.try_element_at(F.col("history"), F.lit(-1))["price"].alias("_seed"),
         (F.size(F.coalesce("history", empty_history())) > 0).alias("_has_history"),
     )
-    rows = rows.join(seeds, LISTING_KEY, "left")
-    return rows.where(
-        F.col("_state_time").isNull() | (F.col("collected_at") > F.col("_state_time"))
-    )
+
+
+def _newer(time: Column, seq: Column) -> Column:
+    """Whether an offer comes after the state's newest one."""
+    same_time = (time == F.col("_state_time")) & (seq > F.col("_state_seq"))
+    return F.col("_state_time").isNull() | (time > F.col("_state_time")) | F.coalesce(same_time, F.lit(False))
 
 
 def fold_offers(state: DataFrame | None, offers: DataFrame) -> DataFrame:
-    """Per listing: newest attributes, new history entries and new extremes."""
-    folded = _folded_offers(state, offers)
-    marked = with_previous(folded, LISTING_KEY, ORDER, "price")
-    first_enters = ~F.coalesce(F.col("_has_history"), F.lit(False)) | ~F.col("price").eqNullSafe(F.col("_seed"))
-    enters = F.when(F.col("is_first"), first_enters).otherwise(
-        ~F.col("price").eqNullSafe(F.col("prev_price"))
-    )
+    """Per listing: newest attributes, new history entries and new extremes.
+
+    Only offers newer than their listing's state are folded. The first of them
+    is compared with the state's last price, the others with the offer before.
+    Without a state every priced offer is folded.
+    """
+    seeds = None if state is None else _state_seeds(state)
+    marked = with_previous(priced_offers(offers), LISTING_KEY, ORDER, ["price", *ORDER], per_key=seeds)
+    differs = ~F.col("price").eqNullSafe(F.col("prev_price"))
+    if state is None:
+        enters = F.col("is_first") | differs
+    else:
+        marked = marked.where(_newer(F.col("collected_at"), F.col("seq")))
+        first_new = F.col("is_first") | ~_newer(F.col("prev_collected_at"), F.col("prev_seq"))
+        first_enters = ~F.coalesce(F.col("_has_history"), F.lit(False)) | ~F.col("price").eqNullSafe(F.col("_seed"))
+        enters = F.when(first_new, first_enters).otherwise(differs)
     entry = F.struct(
         F.col("collected_at"), F.col("seq"),
         F.to_date("collected_at").alias("day"), F.col("price"),
     )
     return marked.groupBy(*LISTING_KEY).agg(
-        _newest(CURRENT_COLUMNS).alias("cur"),
+        _newest([*CURRENT_COLUMNS, "seq"]).alias("cur"),
         F.array_sort(F.collect_list(F.when(enters, entry))).alias("entries"),
         F.min("price").alias("new_min"),
         F.max("price").alias("new_max"),
@@ -112,12 +121,14 @@ def _entries_as_history(entries: Column) -> Column:
     return F.transform(entries, lambda e: F.struct(e["day"].alias("day"), e["price"].alias("price")))
 
 
-def merge_listings(state: DataFrame, offers: DataFrame) -> DataFrame:
+def merge_listings(state: DataFrame, offers: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Upsert offers into the listing state (one row per listing of either).
 
     Only offers newer than the state's ``collected_at`` are folded. Listings
     without newer offers keep their state row unchanged. Merging the same
     offers twice changes nothing, because the second time none is newer.
+    ``keep_seq`` adds ``last_seq``, by which a later merge tells offers of the
+    same instant apart.
     """
     folded = fold_offers(state, offers)
     new_entries = _entries_as_history(F.col("f.entries"))
@@ -142,6 +153,7 @@ def merge_listings(state: DataFrame, offers: DataFrame) -> DataFrame:
         F.col("f.new_min"), F.col("f.new_max"),
         F.col("s.legacy_price").alias("legacy_price"),
         F.col("s.legacy_collected_at").alias("legacy_collected_at"),
+        F.coalesce(F.col("f.cur.seq"), F.col("s.last_seq") if "last_seq" in state.columns else F.lit(None)).alias("last_seq"),
         has_new.alias("_has_new"),
     )
     out = out.withColumns(
@@ -151,7 +163,7 @@ def merge_listings(state: DataFrame, offers: DataFrame) -> DataFrame:
             "max_price": F.greatest("_old_max", "new_max"),
         }
     )
-    return out.select(*schemas.LISTING_COLUMNS)
+    return out.select(*schemas.LISTING_COLUMNS, *(["last_seq"] if keep_seq else []))
 
 
 def rebuild_listings(offers: DataFrame) -> DataFrame:
@@ -183,7 +195,7 @@ def nest_price_history(legacy: DataFrame) -> DataFrame:
     prices and repeated days are kept. Rows are ordered by their full
     timestamp when the text is one, else by the day, then by ``seq``.
     """
-    observed = F.trim(F.col("observed"))
+    observed = text.strip_edges(F.col("observed"))
     rows = legacy.where(F.col("price").isNotNull()).select(
         *LISTING_KEY, "seq", "price",
         text.day_of_text(F.col("observed")).alias("day"),

@@ -35,22 +35,27 @@ def with_previous(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: str,
+    value: str | Sequence[str],
     chunk: Column | None = None,
+    per_key: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prev_<value>`` (the value of the previous row of the same key in
-    ``order``) and ``is_first`` (true on the key's first row).
+    ``order``) for each value, and ``is_first`` (true on the key's first row).
+
+    The columns of ``per_key``, one row per key, are added too. They travel
+    with the narrow rows per (key, chunk), so a hot key stays spread out.
 
     ``chunk`` must not decrease along ``order`` within a key; it defaults to
     the minute of ``order[0]``. Identical copies are adjacent and see each other
     as previous rows.
     """
+    values = [value] if isinstance(value, str) else list(value)
     chunk = time_chunk(order[0]) if chunk is None else chunk
     local = df.withColumn("_chunk", F.coalesce(chunk, F.lit(-(2**62)).cast("bigint")))
     w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    local = local.withColumns({"_prev": F.lag(value).over(w), "_pos": F.row_number().over(w)})
+    local = local.withColumns({"_prev": F.lag(F.struct(*values)).over(w), "_pos": F.row_number().over(w)})
     tails = local.groupBy(*keys, "_chunk").agg(
-        F.max_by(F.col(value), F.struct(*order)).alias("_tail")
+        F.max_by(F.struct(*values), F.struct(*order)).alias("_tail")
     )
     by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
     heads = tails.select(
@@ -59,11 +64,13 @@ def with_previous(
         F.lag("_tail").over(by_chunk).alias("_prev_tail"),
         (F.row_number().over(by_chunk) == 1).alias("_first_chunk"),
     )
+    if per_key is not None:
+        heads = heads.join(per_key, list(keys), "left")
     out = local.join(heads, [*keys, "_chunk"], "left")
     first_in_chunk = F.col("_pos") == 1
     return out.withColumns(
         {
-            f"prev_{value}": F.when(first_in_chunk, F.col("_prev_tail")).otherwise(F.col("_prev")),
+            **{f"prev_{v}": F.when(first_in_chunk, F.col("_prev_tail")[v]).otherwise(F.col("_prev")[v]) for v in values},
             "is_first": first_in_chunk & F.col("_first_chunk"),
         }
     ).drop("_chunk", "_prev", "_pos", "_prev_tail", "_first_chunk")

@@ -210,7 +210,3 @@ def migration_facts(
 ) -> DataFrame:
     """Unnested facts of resolvable listings minus those already present."""
     return new_facts(migration_candidates(listings, catalog, markets), facts)
-
-
-def with_name_key(listings: DataFrame) -> DataFrame:
-    return listings.withColumn("name_key", text.first_present(F.col("name_norm"), F.col("name")))

@@ -129,7 +129,7 @@ def labels_and_urls(spark, base):
 
 
 def extract_product_links(spark, base):
-    return P.extract_product_links(_t(spark, base, "landed_pages"), "card", DEFAULT_LINK_BASE)
+    return P.extract_product_links(_t(spark, base, "landed_pages"), "card", DEFAULT_LINK_BASE, limit=3000)
 
 
 def upsert_links(spark, base):

@@ -43,16 +43,22 @@ def collect_market_offers(
     offers_path: str,
     quarantine_path: str,
     run_id: str | None = None,
+    ingested_path: str | None = None,
     **url_bases: str,
 ) -> None:
     """Append one run's canonical offers and quarantine its rejected records.
 
-    Offers whose ``seq`` is already in the offer table are skipped, so a
-    restarted run appends only pages it had not ingested.
+    Offers whose ``seq`` is already in the offer table are skipped, so a rerun
+    adds nothing. With ``ingested_path``, pages listed there are not read
+    again, and the pages of this run are listed once everything is appended,
+    those without offers included.
     """
     S.configure(spark)
     landed = spark.read.schema(schemas.LANDED_PAGES).parquet(landed_path)
-    offers, quarantine = O.collect_offers(landed, run_id, **url_bases)
+    done = None
+    if ingested_path:
+        done = _read_or_empty(spark, ingested_path, "page_seq bigint").select("page_seq").distinct()
+    offers, quarantine = O.collect_offers(landed, run_id, done=done, store=S.materialize, **url_bases)
     have = _read_or_empty(spark, offers_path, schemas.OFFER_LOG).select("seq")
     fresh = offers.join(have, "seq", "left_anti")
     T.append_to(fresh, offers_path, ["market"])
@@ -60,6 +66,9 @@ def collect_market_offers(
         spark, quarantine_path, "page_seq bigint, position int, format string, source_id string, reason string"
     ).select("page_seq", "position")
     T.append_to(quarantine.join(seen, ["page_seq", "position"], "left_anti"), quarantine_path)
+    if done is not None:
+        pages = landed if run_id is None else landed.where(F.col("run_id") == run_id)
+        T.append_to(S.materialize(pages.select("page_seq").join(done, "page_seq", "left_anti")), ingested_path)
 
 
 def merge_listings(spark: SparkSession, state_path: str, offers_path: str, new_state_path: str) -> None:

@@ -26,7 +26,10 @@ from gondola import schemas
 from gondola.functions import text
 
 # A quoted or bare attribute run inside a tag: '>' may appear inside quotes.
-_ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+# Possessive, so that a tag of any length is read without recursion.
+_ATTRS = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+# A JSON string of any length, escapes included.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 # Page fields carried along with extracted rows (as one ``_page`` struct) so
@@ -101,50 +104,68 @@ def extract_graphql_offers(landed: DataFrame, carry: bool = False) -> DataFrame:
 
 # -------------------------------------------------------------------- Embedded
 
-# One embedded product record: the fields in this order, none separated by a
-# closing brace. A null discount does not match, as in the source site's
-# scraper, so such records are not read at all.
-EMBEDDED_RECORD = (
-    r'"__typename"\s*:\s*"EcommerceProduct"\s*,\s*"id"\s*:\s*"(\d+)"'
-    r'[^}]*?"name"\s*:\s*"((?:[^"\\]|\\.)*)"'
-    r'[^}]*?"slug"\s*:\s*"([^"]*)"'
-    r'[^}]*?"image"\s*:\s*"([^"]*)"'
-    r'[^}]*?"price"\s*:\s*(-?[0-9.]+(?:[eE][-+]?[0-9]+)?)'
-    r'[^}]*?"priceWithDiscount"\s*:\s*(-?[0-9.]+(?:[eE][-+]?[0-9]+)?)'
+# A product object from its type on, up to the first brace outside a string.
+EMBEDDED_OBJECT = r'(?s)"__typename"\s*:\s*"EcommerceProduct"(?:[^"}]++|' + _JSON_STRING + ")*+"
+# The fields a record must have, in this order.
+EMBEDDED_FIELDS = ["id", "name", "slug", "image", "price", "priceWithDiscount"]
+_EMBEDDED_FIELD = (
+    r'(?s)"(' + "|".join(EMBEDDED_FIELDS) + r')"\s*:\s*(' + _JSON_STRING + r'|[^\s",{}\[\]]++)'
 )
 
 
-def _json_unescape(raw: Column) -> Column:
-    """Decode JSON string escapes (``\\u00e1``) of a raw string body."""
-    return F.coalesce(
-        F.from_json(F.concat(F.lit('["'), raw, F.lit('"]')), "array<string>")[0], raw
-    )
+def embedded_records(body: Column) -> Column:
+    """The values of :data:`EMBEDDED_FIELDS` of each product object in a text.
+
+    An object counts when it has all of them, in order: a quoted number as id,
+    three texts, and two numbers. A null discount is no number.
+    """
+    texts, number = r'^"', r"^-?[0-9.]+(?:[eE][-+]?[0-9]+)?$"
+    shapes = [r'^"[0-9]+"$', texts, texts, texts, number, number]
+
+    def read(record: Column) -> Column:
+        names = F.regexp_extract_all(record, F.lit(_EMBEDDED_FIELD), 1)
+        values = F.regexp_extract_all(record, F.lit(_EMBEDDED_FIELD), 2)
+        return F.transform(
+            F.array(*(F.array_position(names, name).cast("int") for name in EMBEDDED_FIELDS)),
+            lambda at: F.struct(at.alias("at"), F.when(at > 0, F.get(values, at - 1)).alias("value")),
+        )
+
+    def complete(fields: Column) -> Column:
+        ok = F.lit(True)
+        for i, shape in enumerate(shapes):
+            ok = ok & F.coalesce(fields[i]["value"].rlike(shape), F.lit(False))
+            if i:
+                ok = ok & (fields[i]["at"] > fields[i - 1]["at"])
+        return ok
+
+    objects = F.regexp_extract_all(body, F.lit(EMBEDDED_OBJECT), 0)
+    return F.transform(F.filter(F.transform(objects, read), complete), lambda r: r["value"])
+
+
+def _json_text(quoted: Column) -> Column:
+    """A quoted JSON string with its escapes (``\\u00e1``) decoded."""
+    plain = F.substring(quoted, F.lit(2), F.length(quoted) - 2)
+    return F.coalesce(F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>")[0], plain)
 
 
 def extract_embedded_offers(landed: DataFrame, carry: bool = False) -> DataFrame:
     """Every ``EcommerceProduct`` record found in a text page, in body order."""
-    pages = pages_of(landed, "embedded").select(
-        "page_seq", F.regexp_extract_all("body", F.lit(EMBEDDED_RECORD), 0).alias("recs"),
-        *_page(carry),
-    )
+    pages = pages_of(landed, "embedded").select("page_seq", embedded_records(F.col("body")).alias("recs"), *_page(carry))
     rows = pages.select(
         "page_seq", *_kept(carry),
         F.size("recs").cast("int").alias("raw_count"),
         F.posexplode("recs").alias("position", "rec"),
     )
-
-    def field(i: int) -> Column:
-        return F.regexp_extract("rec", EMBEDDED_RECORD, i)
-
+    value = dict(zip(EMBEDDED_FIELDS, (F.col("rec")[i] for i in range(len(EMBEDDED_FIELDS)))))
     return rows.select(
         "page_seq",
         F.col("position").cast("int").alias("position"),
-        field(1).alias("source_id"),
-        _json_unescape(field(2)).alias("name"),
-        field(3).alias("slug"),
-        field(4).alias("image"),
-        field(5).try_cast("double").cast(schemas.MONEY).alias("price"),
-        field(6).try_cast("double").cast(schemas.MONEY).alias("discount"),
+        F.translate(value["id"], '"', "").alias("source_id"),
+        _json_text(value["name"]).alias("name"),
+        _json_text(value["slug"]).alias("slug"),
+        _json_text(value["image"]).alias("image"),
+        value["price"].try_cast("double").cast(schemas.MONEY).alias("price"),
+        value["priceWithDiscount"].try_cast("double").cast(schemas.MONEY).alias("discount"),
         "raw_count",
         *_kept(carry),
     )
@@ -168,19 +189,6 @@ def _named_entities() -> Column:
     return F.from_json(F.lit(json.dumps(table)), "map<string,string>")
 
 
-# References common in attribute values such as URLs, decoded with '&amp;'
-# last so '&amp;quot;' stays the text '&quot;'.
-COMMON_ENTITIES = [("&quot;", '"'), ("&#34;", '"'), ("&#39;", "'"), ("&apos;", "'"),
-                   ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")]
-
-
-def decode_common_entities(col: Column) -> Column:
-    """Decode only the few references that appear in URLs and ids."""
-    for entity, char in COMMON_ENTITIES:
-        col = F.replace(col, F.lit(entity), F.lit(char))
-    return col
-
-
 def decode_entities(col: Column) -> Column:
     """Decode HTML character references in one pass (``&amp;quot;`` gives
     ``&quot;``): numeric ones through UTF-32, named ones through a map of the
@@ -209,38 +217,31 @@ def strip_comments_and_scripts(body: Column) -> Column:
     return F.regexp_replace(body, r"(?is)<script\b" + _ATTRS + r">.*?</script\s*>", "")
 
 
-def attribute(tag: Column, name: str, decode: str = "full") -> Column:
+def attribute(tag: Column, name: str, decode: bool = True) -> Column:
     """Value of attribute ``name`` in a tag (either quote style or bare).
 
-    ``decode`` is ``'full'`` (every character reference), ``'common'`` (the
-    few that appear in URLs and ids) or ``'none'`` (class lists).
+    Character references are decoded unless the value is only compared.
     """
     pattern = r"""(?is)[\s"']""" + name + r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
     found = F.regexp_extract(tag, pattern, 0) != ""
-    value = F.concat(
-        F.regexp_extract(tag, pattern, 1),
-        F.regexp_extract(tag, pattern, 2),
-        F.regexp_extract(tag, pattern, 3),
-    )
-    if decode == "full":
-        value = decode_entities(value)
-    elif decode == "common":
-        value = decode_common_entities(value)
-    return F.when(found, value)
+    value = F.concat(*(F.regexp_extract(tag, pattern, i) for i in (1, 2, 3)))
+    return F.when(found, decode_entities(value) if decode else value)
 
 
 def _has_class(tag: Column, cls: str) -> Column:
-    classes = F.split(F.trim(F.coalesce(attribute(tag, "class", "none"), F.lit(""))), r"\s+")
+    classes = F.split(F.trim(F.coalesce(attribute(tag, "class", decode=False), F.lit(""))), r"\s+")
     return F.array_contains(classes, cls)
 
 
 _IMG_TAG = r"(?i)<img\b" + _ATTRS + ">"
 _FORM_OPEN = r"(?i)^<form\b" + _ATTRS + ">"
-# The input named 'slug' inside a form, whatever the attribute order.
-_SLUG_TAG = (
-    r"""(?is)<input\b(?:[^>"']|"[^"]*"|'[^']*')*?\sname\s*=\s*(?:"slug"|'slug'|slug\b)"""
-    + _ATTRS + ">"
-)
+_INPUT_TAG = r"(?i)<input\b" + _ATTRS + ">"
+
+
+def _slug_tag(form: Column) -> Column:
+    """The first input named 'slug' inside a form, whatever the attribute order."""
+    inputs = F.regexp_extract_all(form, F.lit(_INPUT_TAG), 0)
+    return F.get(F.filter(inputs, lambda t: attribute(t, "name", decode=False) == "slug"), F.lit(0))
 
 
 def html_forms(landed: DataFrame, ok_only: bool = True, carry: bool = False) -> DataFrame:
@@ -265,9 +266,7 @@ def html_forms(landed: DataFrame, ok_only: bool = True, carry: bool = False) ->
             lambda s, i: F.struct(
                 i.alias("i"),
                 F.regexp_extract(s, _FORM_OPEN, 0).alias("tag"),
-                F.regexp_extract(
-                    F.regexp_extract(s, r"(?is)^.*?(?:</form\s*>|\z)", 0), _SLUG_TAG, 0
-                ).alias("slug_tag"),
+                _slug_tag(F.regexp_extract(s, r"(?is)^.*?(?:</form\s*>|\z)", 0)).alias("slug_tag"),
                 F.try_element_at(
                     F.filter(F.slice("imgs", 1, i), lambda x: x.isNotNull()), F.lit(-1)
                 ).alias("img"),
@@ -282,10 +281,10 @@ def html_forms(landed: DataFrame, ok_only: bool = True, carry: bool = False) ->
         F.col("position").cast("int").alias("position"),
         "category",
         attribute(F.col("f.tag"), "data-json").alias("data_json"),
-        attribute(F.col("f.slug_tag"), "value", "common").alias("slug"),
+        attribute(F.col("f.slug_tag"), "value").alias("slug"),
         F.when(img.isNull(), F.lit("N/A"))
         .otherwise(
-            F.coalesce(attribute(img, "data-src", "common"), attribute(img, "src", "common"), F.lit("N/A"))
+            F.coalesce(attribute(img, "data-src"), attribute(img, "src"), F.lit("N/A"))
         )
         .alias("image_url"),
         *_kept(carry),
@@ -314,7 +313,7 @@ def extract_html_offers(landed: DataFrame, carry: bool = False) -> DataFrame:
         from_json(_money(v, "$.price")).alias("price"),
         from_json(F.coalesce(F.upper(_str(v, "$.item_category1")), F.col("category"))).alias("category"),
         from_json(_str(v, "$.item_category2")).alias("subcategory"),
-        "image_url",
+        from_json(F.col("image_url")).alias("image_url"),
         (~ok).alias("_unparsable"),
         *_kept(carry),
     )
@@ -347,7 +346,7 @@ def _html_stats(body: Column) -> Column:
         forms,
         lambda s: F.coalesce(
             _str(F.try_parse_json(attribute(s["tag"], "data-json")), "$.item_id"),
-            attribute(F.regexp_extract(s["body"], _SLUG_TAG, 0), "value", "common"),
+            attribute(_slug_tag(s["body"]), "value"),
             F.lit(""),
         ),
     )
@@ -468,7 +467,7 @@ def listing_details(landed: DataFrame, carry: bool = False) -> DataFrame:
         F.col("d.price").alias("price"),
         F.col("d.image_url").alias("image_url"),
         F.upper("category").alias("category"),
-        *([F.col("d.fetched_at").alias("detail_fetched_at"), "_page"] if carry else []),
+        *_kept(carry),
     )
 
 
@@ -570,48 +569,34 @@ def shelf_categories(landed: DataFrame) -> DataFrame:
 
 
 def extract_product_links(
-    landed: DataFrame, anchor_class: str = "card", base_url: str = "", limit: int = 3000
+    landed: DataFrame, anchor_class: str = "card", base_url: str = "", limit: int | None = None
 ) -> DataFrame:
     """Anchors of a class on link pages: URL, product name and category.
 
-    Only the first ``limit`` matching anchors of a page are read, as the
-    collector did.
+    ``limit`` reads only the first matching anchors of each page; by default
+    all are read.
     """
     anchor = r"(?is)<a\b" + _ATTRS + r">.*?</a\s*>"
-    pages = pages_of(landed, "links").select(
-        "page_seq", "category",
-        F.regexp_extract_all(strip_comments_and_scripts(F.col("body")), F.lit(anchor), 0).alias("as"),
-    )
-    pages = pages.select(
-        "page_seq", "category",
-        F.slice(
-            F.filter(
-                "as",
-                lambda a: F.array_contains(
-                    F.split(
-                        F.trim(F.coalesce(attribute(F.regexp_extract(a, r"(?is)^<a\b" + _ATTRS + ">", 0), "class", "none"), F.lit(""))),
-                        r"\s+",
-                    ),
-                    anchor_class,
-                ),
-            ),
-            1, limit,
-        ).alias("as"),
-    )
-    rows = pages.select("page_seq", "category", F.posexplode("as").alias("position", "a"))
-    href = attribute(F.regexp_extract("a", r"(?is)^<a\b" + _ATTRS + ">", 0), "href", "common")
-    span = F.regexp_extract(
-        "a",
-        r"""(?is)<span\b(?:[^>"']|"[^"]*"|'[^']*')*?class\s*=\s*["'][^"']*\bproduct-name\b[^"']*["']"""
-        + _ATTRS + r">(.*?)</span\s*>",
-        1,
-    )
-    has_span = F.col("a").rlike(r"""(?is)<span\b[^>]*class\s*=\s*["'][^"']*\bproduct-name\b""")
+    opening = r"(?is)^<a\b" + _ATTRS + ">"
+    span = r"(?is)<span\b" + _ATTRS + r">.*?</span\s*>"
+    anchors = F.filter(
+        F.regexp_extract_all(strip_comments_and_scripts(F.col("body")), F.lit(anchor), 0),
+        lambda a: _has_class(F.regexp_extract(a, opening, 0), anchor_class),
+    )
+    if limit is not None:
+        anchors = F.slice(anchors, 1, limit)
+    rows = pages_of(landed, "links").select("page_seq", "category", F.posexplode(anchors).alias("position", "a"))
+    href = attribute(F.regexp_extract("a", opening, 0), "href")
+    named = F.get(F.filter(
+        F.regexp_extract_all("a", F.lit(span), 0),
+        lambda s: _has_class(F.regexp_extract(s, r"(?is)^<span\b" + _ATTRS + ">", 0), "product-name"),
+    ), F.lit(0))
+    name = F.regexp_extract(named, r"(?is)^<span\b" + _ATTRS + r">(.*?)</span\s*>$", 1)
     return rows.select(
         "page_seq",
         F.col("position").cast("int").alias("position"),
         F.when(href.startswith("/"), F.concat(F.lit(base_url), href)).otherwise(href).alias("url"),
-        F.when(has_span, text.strip_edges(decode_entities(span))).alias("name"),
+        text.strip_edges(decode_entities(name)).alias("name"),
         "category",
     )
 
@@ -646,7 +631,7 @@ def page_stats(fmt: Column, body: Column) -> Column:
             F.size(_items(v, "$.data.search.products.edges")),
             F.try_variant_get(v, "$.data.search.products.pageInfo.totalCount", "bigint"),
         ))
-        .when(fmt == "embedded", stats(F.size(F.regexp_extract_all(body, F.lit(EMBEDDED_RECORD), 0))))
+        .when(fmt == "embedded", stats(F.size(embedded_records(body))))
         .when(fmt == "html", stats(html["items"], null_count, html["signature"]))
         .when(fmt == "feed", stats(F.size(_items(v, "$.return.products"))))
         .when(fmt == "grid", stats(

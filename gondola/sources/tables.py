@@ -54,24 +54,22 @@ def write_snapshot(
     writer.parquet(path)
 
 
+def has_plain_files(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists and holds data files outside partitions."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(
+        f.isFile() and not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(folder)
+    )
+
+
 def append_to(df: DataFrame, path: str, partition_by: Iterable[str] | None = None) -> None:
-    """Append rows to a table directory (new files only)."""
+    """Append rows to a table directory (new files only).
+
+    A table that exists keeps its layout: with partition folders beside plain
+    files, Spark would read the folders alone and hide the older rows.
+    """
     writer = df.write.mode("append")
-    if partition_by:
+    if partition_by and not has_plain_files(df.sparkSession, path):
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def empty_like(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], schemas.TABLES[name])
-
-
-def with_columns_of(df: DataFrame, schema) -> DataFrame:
-    """Project ``df`` onto ``schema``'s columns, null-filling absent ones."""
-    cols = []
-    for field in schema.fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)

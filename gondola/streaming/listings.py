@@ -26,6 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gondola import schemas
 from gondola.operators import history
@@ -75,6 +76,10 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+# Snapshots of the merge also keep the newest offer's place in the log.
+MERGE_STATE = StructType([*schemas.LISTING_STATE.fields, StructField("last_seq", LongType())])
+
+
 def merge_offer_stream(
     spark: SparkSession,
     offers_dir: str,
@@ -100,9 +105,13 @@ def merge_offer_stream(
         session = batch.sparkSession
         if committed_snapshot(session, state_root, batch_id):
             return
-        prev = committed_snapshot(session, state_root, batch_id - 1) if batch_id > 0 else None
-        state = session.read.schema(schemas.LISTING_STATE).parquet(prev or initial_state)
-        merged = history.merge_listings(state, batch)
+        if batch_id == 0:
+            state = session.read.schema(schemas.LISTING_STATE).parquet(initial_state)
+        elif previous := committed_snapshot(session, state_root, batch_id - 1):
+            state = session.read.schema(MERGE_STATE).parquet(previous)
+        else:
+            raise FileNotFoundError(f"no snapshot of micro-batch {batch_id - 1} below {state_root}")
+        merged = history.merge_listings(state, batch, keep_seq=True)
         target = f"{state_root}/batch={batch_id:010d}/attempt={uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(target)
 

@@ -47,7 +47,7 @@ def test_html_forms_images_and_signature(spark):
     assert float(offers[0]["price"]) == 10.5 and offers[0]["category"] == "BEBIDAS"
     assert offers[1]["name"] == "Sem id" and offers[1]["category"] == "CAT"
     assert offers[2]["name"] is None and offers[2]["price"] is None
-    assert [o["image_url"] for o in offers] == ["https://img/1.jpg", "https://img/1.jpg", "https://img/3.jpg"]
+    assert [o["image_url"] for o in offers] == ["https://img/1.jpg", "https://img/1.jpg", None]
     sig = P.page_signatures(pages).first()
     assert sig["signature"] == "1|p-2|p-3"
     reasons = {r["position"]: r["reason"] for r in O.validate_offers(pages).collect()}
