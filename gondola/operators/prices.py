@@ -99,9 +99,9 @@ def market_changed_prices(
     from gondola.operators.catalog import market_slice
 
     sliced = market_slice(listings, markets, market_key)
-    market_facts = facts.join(
-        sliced.select("market_id").distinct(), "market_id", "left_semi"
-    )
+    # A market has one id; as a literal it prunes the partitions of the facts.
+    ids = [r[0] for r in markets.where(F.col("market_key") == market_key).select("market_id").distinct().collect()]
+    market_facts = facts.where(F.col("market_id").isin(ids))
     return _emit_changes(sync_candidates(sliced, None, as_of), market_facts)
 
 
