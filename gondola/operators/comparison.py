@@ -7,7 +7,7 @@ or linked to very many equivalents, is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.operators.prices import latest_prices
@@ -87,3 +87,34 @@ def price_change_report(facts: DataFrame) -> DataFrame:
         (-F.col("latest.neg")).cast("decimal(12,2)").alias("last_price"),
         "last_change_at",
     )
+
+
+def category_price_index(facts: DataFrame, catalog: DataFrame, markets: DataFrame) -> DataFrame:
+    """Per category, market and week: the median latest price of common products.
+
+    A product's price in a week (from Monday) is that of its newest fact up to
+    the week's end, however old; of several at one time the lowest. It counts
+    once every market has a price for it, so all are compared on the same
+    products. Products outside the catalogue form the null category.
+    """
+    wanted = markets.select(F.count_distinct("market_id")).scalar()
+    valid = facts.where("price > 0").join(markets.select("market_id").distinct(), "market_id", "left_semi")
+    week = F.to_date(F.date_trunc("week", "collected_at")).alias("week")
+    weekly = valid.groupBy("product_id", "market_id", week).agg(
+        F.max(F.struct("collected_at", (-F.col("price")).alias("neg"))).alias("last"))
+    last_week = valid.select(F.max(week)).scalar()
+    common = (
+        weekly.groupBy("product_id", "market_id").agg(F.min("week").alias("first"))
+        .groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.max("first").alias("start"))
+        .where(F.col("n") == wanted).select("product_id", "start")
+    )
+    # A price holds from its week until the week of the next one.
+    following = F.lead("week").over(Window.partitionBy("product_id", "market_id").orderBy("week"))
+    held = weekly.withColumn("until", F.coalesce(F.date_sub(following, 7), last_week)).join(common, "product_id")
+    start = F.greatest("week", "start")
+    weeks = held.where(start <= F.col("until")).select(
+        "product_id", "market_id", (-F.col("last.neg")).cast("double").alias("price"),
+        F.explode(F.sequence(start, F.col("until"), F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    return weeks.join(catalog.select("product_id", "category_id"), "product_id", "left").groupBy(
+        "category_id", F.col("market_id").cast("int").alias("market_id"), "week").agg(
+        F.median("price").alias("median_price"), F.count(F.lit(1)).alias("products"))

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from gondola import session as S
 from gondola.functions import rules, text
+from gondola.operators import families, predict
+from gondola.operators import listings as LR
 from gondola.operators import catalog as C
 from gondola.operators import dimensions as D
 from gondola.operators import embed as E
@@ -415,13 +417,12 @@ def trigram_candidates(spark, base):
 
 
 def top_candidates(spark, base):
-    cat = _t(spark, base, "product_catalog")
-    return M.top_candidates(M.trigram_candidates(cat), cat)
+    return M.top_candidates(_t(spark, base, "product_catalog"))
 
 
 def score_equivalents(spark, base):
     cat = _t(spark, base, "product_catalog")
-    return M.score_equivalents(M.top_candidates(M.trigram_candidates(cat), cat), cat)
+    return M.score_equivalents(M.top_candidates(cat), cat)
 
 
 def backfill_equivalents(spark, base):
@@ -481,3 +482,36 @@ def price_change_report(spark, base):
     from gondola.operators import comparison
 
     return comparison.price_change_report(_t(spark, base, "price_facts"))
+
+
+def category_price_index(spark, base):
+    from gondola.operators import comparison
+
+    return comparison.category_price_index(
+        _t(spark, base, "price_facts"), _t(spark, base, "product_catalog"), _t(spark, base, "market_names")
+    )
+
+
+# ------------------------------------------------------------ listings and families
+
+
+def listing_availability(spark, base):
+    return LR.listing_availability(_t(spark, base, "offer_log"))
+
+
+def audit_discounts(spark, base):
+    return LR.audit_discounts(_t(spark, base, "offer_log"))
+
+
+def unit_prices(spark, base):
+    return LR.unit_prices(_t(spark, base, "listing_state"))
+
+
+def product_families(spark, base, min_score: float = families.MIN_SCORE):
+    return families.product_families(
+        _t(spark, base, "product_catalog"), _t(spark, base, "equivalent_edges"), _t(spark, base, "listing_state"), min_score
+    )
+
+
+def predict_categories(spark, base):
+    return predict.predict_categories(_t(spark, base, "product_catalog"))

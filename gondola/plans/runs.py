@@ -20,6 +20,7 @@ from gondola.operators import history as H
 from gondola.operators import matching as M
 from gondola.operators import offers as O
 from gondola.operators import prices as PR
+from gondola.operators import predict
 from gondola.operators import reports as R
 from gondola.sources import tables as T
 
@@ -174,6 +175,14 @@ def repair_categories(
     T.write_snapshot(R.unmatched_sample(catalog, profile), sample_path)
 
 
+def predict_categories(spark: SparkSession, catalog_path: str, new_catalog_path: str, report_path: str) -> None:
+    """Write the catalogue with learned categories, and how good they are."""
+    S.configure(spark)
+    catalog = spark.read.schema(schemas.PRODUCT_CATALOG).parquet(catalog_path)
+    T.write_snapshot(R.apply_categories(catalog, predict.predict_categories(catalog)), new_catalog_path)
+    T.write_snapshot(predict.withheld_accuracy(catalog), report_path)
+
+
 def migrate_listings_to_gold(
     spark: SparkSession, listings_path: str, catalog_path: str, facts_path: str,
     markets_path: str, new_catalog_path: str, summary_path: str, audit_path: str,
