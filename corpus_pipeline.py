@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.llm import jobs, language, packing, personal_data, similar_texts
-from gondola.llm.tables import keep, prepare, read_table
+from gondola.llm.tables import prepare, read_table
+from gondola.session import keep
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

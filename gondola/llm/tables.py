@@ -1,12 +1,10 @@
-"""Reading inputs and keeping intermediate results for the text operators."""
+"""Reading inputs for the text operators."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from gondola.session import configure, shared_dir
+from gondola.session import configure
 
 # Texts reach Python workers in Arrow batches; a batch of very long texts
 # must still fit beside the worker's own tables.
@@ -22,15 +20,3 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
-
-
-def keep(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Later steps start from the files, so a lost executor never repeats the
-    steps before them, and Spark knows the table's true size when it chooses
-    how to join it.
-    """
-    path = f"{shared_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gondola.llm import components, main_text, near_vectors, similar_texts, url_rules
+from gondola.llm import main_text, near_vectors, similar_texts, url_rules
 
 
 def test_longest_rule_decides(spark):
@@ -48,13 +48,6 @@ def test_main_text_leaves_out_what_pages_share(spark):
     assert main_text.main_text(pages.limit(0)).count() == 0
 
 
-def test_components_of_chains_and_stars(spark):
-    edges = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 400)] + [(500, 500)]
-    found = components.components(spark.createDataFrame(edges, "node long, root long")).collect()
-    assert {r["node"]: r["root"] for r in found} == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 400), 100)}
-    assert len(found) == 361
-
-
 def shingle_sets(texts):
     hashes = similar_texts.WordHashes()
     return [set(similar_texts.shingles(t or "", hashes).tolist()) for t in texts]
