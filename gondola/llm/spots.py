@@ -8,8 +8,6 @@ two fingerprints are alike as their sets are.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +25,10 @@ ANCHORS = [
 ANCHOR = " (?:{})(?= )".format("|".join(
     f"{first}(?:{'|'.join(a[1:] for a in ANCHORS if a[0] == first)})" for first in sorted({a[0] for a in ANCHORS})
 ))
+# Lists and tables have no common words: there one word in so many, chosen by
+# its hash, begins a chain as well. In texts of fewer words every word does.
+ONE_IN = 8
+SHORT_TEXT = 32
 # Documents whose ids share a block of this many are ordered together.
 ID_BLOCK = 1024
 
@@ -34,25 +36,24 @@ ID_BLOCK = 1024
 def add_signatures(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the sorted distinct 32-bit signatures of column ``text``.
 
-    A text without common words gives one signature per pair of words, and a
-    text without words (or of one word) the checksum of the whole text, so
-    every text has a fingerprint and equal texts have equal ones. Each step is
-    a column of its own, so that Spark computes it once.
+    A text without words, or of one word, gives the checksum of the whole text,
+    so every text has a fingerprint and equal texts have equal ones. Each step
+    is a column of its own, so that Spark computes it once.
     """
     units = f"{name}_units"
     words = F.concat(F.lit(" "), F.ltrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", " ")))
     # "Out of the old house" becomes "out", "of_ the_ old", "house".
-    joined = F.split(F.ltrim(F.regexp_replace(words, ANCHOR, "$0_")), " (?<!_ )")
+    joined = F.split(F.trim(F.regexp_replace(words, ANCHOR, "$0_")), " (?<!_ )")
 
-    def chains(condition: Callable[[Column], Column]) -> Column:
-        return F.array_compact(F.zip_with(units, F.slice(units, 2, F.size(units)), lambda unit, after: F.when(
-            after.isNotNull() & condition(unit), F.hash(unit, F.substring_index(after, "_ ", -1)),
-        )))
+    def chain(unit: Column, after: Column) -> Column:
+        begins = (
+            F.contains(unit, F.lit("_")) | (F.size(units) < SHORT_TEXT) | (F.pmod(F.hash(unit), F.lit(ONE_IN)) == 0)
+        )
+        return F.when(after.isNotNull() & begins, F.hash(unit, F.substring_index(after, "_ ", -1)))
 
+    chains = F.array_compact(F.zip_with(units, F.slice(units, 2, F.size(units)), chain))
     return (
-        docs.withColumn(units, joined)
-        .withColumn(name, chains(lambda unit: F.contains(unit, F.lit("_"))))
-        .withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(chains(lambda unit: F.lit(True))))
+        docs.withColumn(units, joined).withColumn(name, chains)
         .withColumn(name, F.when(F.size(name) > 0, F.sort_array(F.array_distinct(name))).otherwise(F.array(F.hash(text))))
         .drop(units)
     )

@@ -21,11 +21,19 @@ def test_signatures_follow_common_words(spark):
     found = found_signatures(spark, [
         "Out of the old house came a man with the dog barking",
         "out  of the OLD, house! ran one cat with the dog barking",
-        "no such chain", "!!", "??",
+        "!!", "??",
     ])
-    # "of the old house" and "with the dog barking" are in both.
-    assert set(found[0]) == set(found[1]) and len(found[0]) == 2
-    assert found[3] != found[4]
+    # Both have "out (of the) old", "of the old house" and "with the dog barking".
+    assert len(found[0]) == len(found[1]) == 7 and len(set(found[0]) & set(found[1])) == 3
+    assert found[2] != found[3] and len(found[2]) == 1
+
+
+def test_lists_stay_like_their_edited_copies(spark):
+    rows = [f"item{i} | value{i}" for i in range(100)]
+    prose = " ".join(f"the man{i} of house{i}" for i in range(12))
+    found = found_signatures(spark, [" ".join(rows), " ".join(rows[:75]) + prose, prose])
+    alike = [len(set(found[0]) & set(f)) / len(set(found[0]) | set(f)) for f in (found[1], found[2])]
+    assert alike[0] > 0.25 and alike[1] == 0
 
 
 def test_next_document_and_edited_text(spark):
