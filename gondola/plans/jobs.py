@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gondola import session as S
 from gondola.functions import rules, text
-from gondola.operators import families, predict
+from gondola.operators import families, predict, semantic
 from gondola.operators import listings as LR
 from gondola.operators import catalog as C
 from gondola.operators import dimensions as D
@@ -515,3 +515,7 @@ def product_families(spark, base, min_score: float = families.MIN_SCORE):
 
 def predict_categories(spark, base):
     return predict.predict_categories(_t(spark, base, "product_catalog"))
+
+
+def semantic_equivalents(spark, base):
+    return semantic.semantic_equivalents(_t(spark, base, "product_catalog"))
