@@ -79,6 +79,19 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(done, at + 1))
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts; capitals or digits that follow one may not belong to it."""
+    at = 0
+    while m := IBAN.search(text, at):
+        end, at = m.end(), m.start() + 1
+        while len(account := text[m.start():end].replace(" ", "")) >= 15:
+            if mod_97(account):
+                yield m.start(), end
+                at = end
+                break
+            end = max(m.start(), text.rfind(" ", m.start(), end))
+
+
 def confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans whose pattern and check both hold, kind by kind."""
     for start, end in emails(text):
@@ -93,9 +106,8 @@ def confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 9 <= len(digits_of(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod_97(account):
-            yield "iban", *m.span()
+    for start, end in accounts(text):
+        yield "iban", start, end
     for m in SSN.finditer(text):
         yield "ssn", *m.span()
 

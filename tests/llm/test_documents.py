@@ -138,6 +138,14 @@ def test_checks_and_context_decide():
     assert kinds("card 4111 1111 1111 1111") == [("card", 1.0)] and kinds("4111 1111 1111 1112") == []
 
 
+def test_accounts_end_before_other_capitals():
+    # Published samples of the format, among invented words.
+    text = "PAY GB82 WEST 1234 5698 7654 32 AND DE89 3704 0044 0532 0130 00 NOW, AB12 CODE GB82WEST12345698765432"
+    assert [text[start:end] for start, end in personal_data.accounts(text)] == [
+        "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"]
+    assert not list(personal_data.accounts("AB12 " + "CODE 1234 " * 2000))
+
+
 def test_masking_changes_only_personal_data(spark):
     # Invented addresses and numbers.
     texts = ["write to a.b@mail.example.org or +1 (555) 555-0100.", "clean text", None, "", "9" * 100_000, "@" * 50_000]
