@@ -112,36 +112,36 @@ def sync_summary(
 def migration_summary(
     listings: DataFrame, catalog: DataFrame, facts: DataFrame, markets: DataFrame
 ) -> DataFrame:
-    """One row of migration outcome counts."""
-    from gondola.operators.prices import migration_candidates, new_facts
+    """One row of migration outcome counts.
+
+    Names are joined to the catalogue once, which tells new products from
+    present ones, and facts are counted before duplicates are dropped, so that
+    one pass gives both the facts and the listings behind them.
+    """
+    from gondola.operators.prices import FACT_KEY, migration_candidates
 
     keyed = listings.withColumn("name_key", C.name_key(listings))
     totals = keyed.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("name_key").isNull()).alias("errors"),
     )
-    new_products = C.insert_new_products(listings, catalog).select(F.count(F.lit(1))).scalar()
-    existing = (
-        keyed.where(F.col("name_key").isNotNull()).select("name_key").distinct()
-        .join(catalog.select(F.col("name").alias("name_key")), "name_key", "left_semi")
-        .select(F.count(F.lit(1))).scalar()
-    )
-    cands = migration_candidates(listings, catalog, markets)
-    emitted = new_facts(cands, facts)
-    facts_out = emitted.select(F.count(F.lit(1))).scalar()
-    fact_keys = emitted.select("product_id", "market_id", "collected_at", "price")
-    priced = (
-        cands.join(fact_keys, ["product_id", "market_id", "collected_at", "price"], "left_semi")
-        .select("source_id", "market").distinct()
-        .select(F.count(F.lit(1))).scalar()
-    )
+    present = catalog.select(F.col("name").alias("name_key"), F.lit(True).alias("present")).distinct()
+    names = keyed.where(F.col("name_key").isNotNull()).select("name_key").distinct().join(present, "name_key", "left")
+    named = names.agg(
+        F.struct(F.count("present").alias("existing"), F.count_if(F.col("present").isNull()).alias("new"))
+    ).scalar()
+    fresh = migration_candidates(listings, catalog, markets).join(facts.select(*FACT_KEY), FACT_KEY, "left_anti")
+    published = fresh.agg(F.struct(
+        F.count_distinct(F.struct(*FACT_KEY)).alias("facts"),
+        F.count_distinct(F.struct("source_id", "market")).alias("listings"),
+    )).scalar()
     return totals.select(
-        F.col("total").cast("bigint"),
-        new_products.cast("bigint").alias("new_products"),
-        existing.cast("bigint").alias("existing_products"),
-        priced.cast("bigint").alias("priced_listings"),
-        (facts_out - priced).cast("bigint").alias("history_facts"),
-        F.col("errors").cast("bigint"),
+        "total",
+        named["new"].alias("new_products"),
+        named["existing"].alias("existing_products"),
+        published["listings"].alias("priced_listings"),
+        (published["facts"] - published["listings"]).alias("history_facts"),
+        "errors",
     )
 
 
