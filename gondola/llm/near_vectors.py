@@ -2,8 +2,9 @@
 
 In each of several passes the vectors are ordered by a concatenation of random
 hashes (the sides of random planes they lie on), so that similar vectors tend
-to stand near each other, and each is compared with its neighbours there. The
-links of all passes are united.
+to stand near each other, and each is compared with its neighbours there. What
+is found in any pass joins vectors into groups. Within a group all pairs are
+then compared, so links are counted in full however large it is.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.llm.components import label_groups, local_roots
+from gondola.operators.components import components
 from gondola.session import keep
 
 THRESHOLD = 0.95
@@ -26,6 +28,8 @@ PLANES, TIE_BITS = 40, 12
 # Vectors are compared with those in their own and the next block of about
 # this many in each order.
 WINDOW = 2048
+# A group is compared in blocks of about this many vectors.
+BLOCK_VECTORS = 4096
 ROWS_AT_ONCE = 512
 
 
@@ -59,12 +63,17 @@ def hash_vectors(vectors: DataFrame, passes: int = PASSES) -> DataFrame:
     return vectors.mapInPandas(run, "id long, key binary, vector binary, places array<long>")
 
 
+def unit_vectors(packed: pd.Series) -> np.ndarray:
+    units = np.frombuffer(b"".join(packed), dtype=np.float64).reshape(len(packed), -1)
+    return units / np.linalg.norm(units, axis=1, keepdims=True)
+
+
 def compare_windows(vectors: DataFrame, borders: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
-    """Links of each key with its neighbours in every order.
+    """A ``root`` for each key that is linked with a neighbour in some order.
 
-    ``vectors`` has key, copies, vector and places; ``borders`` the last place
-    of each block, one row per order. A pair that meets in several orders is
-    counted in the first. Links are counted, never listed.
+    ``vectors`` has key, vector and places; ``borders`` the last place of each
+    block, one row per order. Each key is named with one that it is linked with
+    directly or through others, once per window at most.
     """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,39 +81,68 @@ def compare_windows(vectors: DataFrame, borders: np.ndarray, threshold: float =
             if not len(batch):
                 continue
             places = np.stack(batch["places"].to_numpy())
-            blocks = np.stack([np.searchsorted(b, p) for b, p in zip(borders, places.T)], axis=1).astype(np.int32)
-            for order in range(len(borders)):
+            for order, (border, place) in enumerate(zip(borders, places.T)):
+                block = np.searchsorted(border, place)
                 for ahead in (0, 1):
-                    out = batch[["key", "copies", "vector"]].assign(
-                        order=order, window=blocks[:, order] - ahead, ahead=ahead, blocks=list(blocks))
+                    out = batch[["key", "vector"]].assign(order=order, window=block - ahead, ahead=ahead)
                     yield out[out["window"] >= 0]
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["ahead", "key"], ignore_index=True)
-        order, own = int(group["order"].iloc[0]), int((group["ahead"] == 0).sum())
+        own = int((group["ahead"] == 0).sum())
         linked = np.zeros((len(group), len(group)), dtype=bool)
-        blocks, sizes = np.stack(group["blocks"].to_numpy()), group["vector"].str.len().to_numpy()
+        sizes = group["vector"].str.len().to_numpy()
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
-            units = np.frombuffer(b"".join(group["vector"].iloc[rows]), dtype=np.float64).reshape(len(rows), -1)
-            units = units / np.linalg.norm(units, axis=1, keepdims=True)
+            units = unit_vectors(group["vector"].iloc[rows])
             for start in range(0, int((rows < own).sum()), ROWS_AT_ONCE):
                 a, b = np.nonzero(units[start:start + ROWS_AT_ONCE] @ units.T >= threshold)
                 a, b = rows[a + start], rows[b]
                 new = (a < b) & (a < own)
-                a, b = a[new], b[new]
-                met = np.zeros(len(a), dtype=bool)
-                for earlier in range(order):
-                    met |= np.abs(blocks[a, earlier] - blocks[b, earlier]) <= 1
-                linked[a[~met], b[~met]] = True
+                linked[a[new], b[new]] = True
         linked |= linked.T
-        counts = linked @ group["copies"].to_numpy().astype(np.float64)
-        out = pd.DataFrame({"key": group["key"], "n_links": counts.astype(np.int64), "root": group["key"].to_numpy()[local_roots(linked)]})
+        out = pd.DataFrame({"key": group["key"], "root": group["key"].to_numpy()[local_roots(linked)]})
+        return out[out["key"] != out["root"]]
+
+    dealt = vectors.select("key", "vector", "places").mapInPandas(
+        deal, "key binary, vector binary, order int, window int, ahead int")
+    return dealt.groupBy("order", "window").applyInPandas(compare, "key binary, root binary")
+
+
+def count_links(vectors: DataFrame, groups: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Links of each key within its group, in partial counts.
+
+    ``vectors`` has key, copies and vector, ``groups`` the root of each node. A
+    large group is cut into blocks, and each pair of blocks is compared by a
+    task of its own. Links are counted, never listed.
+    """
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["block", "key"], ignore_index=True)
+        units, copies = unit_vectors(group["vector"]), group["copies"].to_numpy().astype(np.float64)
+        across = group["first"].iloc[0] != group["second"].iloc[0]
+        left = int((group["block"] == group["first"]).sum())
+        counts = np.zeros(len(group))
+        for start in range(0, left, ROWS_AT_ONCE):
+            a = slice(start, min(left, start + ROWS_AT_ONCE))
+            b = slice(left if across else start, None)
+            near = units[a] @ units[b].T >= threshold
+            if not across:
+                near = np.triu(near, 1)  # each pair once
+            counts[a] += near @ copies[b]
+            counts[b] += copies[a] @ near
+        out = pd.DataFrame({"key": group["key"], "n_links": counts.astype(np.int64), "root": group["root"]})
         return out[out["n_links"] > 0]
 
-    dealt = vectors.mapInPandas(
-        deal, "key binary, copies long, vector binary, order int, window int, ahead int, blocks array<int>")
-    return dealt.groupBy("order", "window").applyInPandas(compare, "key binary, n_links long, root binary")
+    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
+    placed = groups.join(sizes, "root").select(
+        F.col("node").alias("key"), "root", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
+    pairs = vectors.select("key", "copies", "vector").join(placed, "key").withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return (
+        pairs.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+        .groupBy("root", "first", "second").applyInPandas(count, "key binary, n_links long, root binary")
+    )
 
 
 def group_near_vectors(vectors: DataFrame, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
@@ -128,7 +166,9 @@ def group_near_vectors(vectors: DataFrame, passes: int = PASSES, window: int = W
     borders = distinct.agg(*(
         F.percentile_approx(F.col("places")[p], shares, max(10_000, 50 * blocks)).alias(f"order{p}") for p in range(passes)
     )).first() if blocks > 1 else [[]] * passes
-    links = compare_windows(distinct, np.array([list(b) for b in borders], dtype=np.int64))
+    found = keep(compare_windows(distinct, np.array([list(b) for b in borders], dtype=np.int64)), "near-vectors")
+    groups = keep(components(found.select(F.col("key").alias("node"), "root")), "vector-groups")
+    links = count_links(distinct, groups)
     own = copies.where("copies > 1").select("key", (F.col("copies") - 1).alias("n_links"), F.col("key").alias("root"))
     return label_groups(hashed.select("id", "key"), links.unionByName(own)).select(
         F.col("id").alias("vec_id"), "n_links", F.col("group_id").alias("component_id"))

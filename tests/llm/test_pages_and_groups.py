@@ -126,6 +126,20 @@ def test_near_vectors_equal_brute_force(spark):
     assert found[606]["component_id"] == 605
 
 
+def test_links_of_a_group_larger_than_the_windows(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 300)
+    draw = np.random.default_rng(6)
+    vectors = draw.standard_normal(32) + 0.2 * draw.standard_normal((1500, 32))
+    rows = [(i, v.tolist()) for i, v in enumerate([*vectors, vectors[0]])]
+    found = near_vectors.group_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), window=50)
+    found = {r["vec_id"]: r for r in found.collect()}
+    units = np.array([v for _, v in rows])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.95).sum(axis=1) - 1
+    assert linked.mean() > 500
+    assert [found[i]["n_links"] for i in range(len(rows))] == linked.tolist()
+
+
 def test_pipeline_on_odd_documents(spark, tmp_path):
     # Made-up documents; the address and number are invented.
     text = "the man went with his dog to that old house where they had been living for years and would sleep"
