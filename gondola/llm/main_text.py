@@ -4,7 +4,8 @@ The pages of a host are merged into one site style tree: its nodes are the
 chains of elements from the page's body down, each with the presentations (child
 elements) and contents it has been seen with. What looks and reads the same on
 page after page has low entropy and is furniture of the site; branches of low
-importance are left out of every page. Elements that say what they are (menus,
+importance are left out of every page. Copies of a page count once, as they say
+nothing about what different pages share. Elements that say what they are (menus,
 footers, forms, adverts, comments) are left out wherever they occur.
 """
 
@@ -64,7 +65,7 @@ LEAST_IMPORTANCE = 0.3
 # how many nodes of one host can be left out.
 LEAST_SHARE = 0.05
 
-BLOCKS = "host string, node long, presentation long, content long"
+PAGES = "host string, page long, blocks array<struct<node: long, presentation: long, content: long>>"
 
 
 def says_furniture(tag: str, attributes: str) -> bool:
@@ -163,25 +164,32 @@ def number_of(value: str) -> int:
     return xxhash.xxh64_intdigest(value) - (1 << 63)
 
 
+def page_number(blocks: list[tuple[str, str, str]]) -> int:
+    """Equal for pages whose blocks are."""
+    return number_of("\0".join(part for block in blocks for part in block))
+
+
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
     """Per ``host``, the ``nodes`` of its style tree that are of low importance.
 
     ``pages`` has host and html. The host ``''`` stands for all pages together
-    and serves hosts that show too little.
+    and serves hosts that show too little. Hosts of fewer than ``LEAST_SEEN``
+    different pages are not judged.
     """
 
+    features = ["node", "presentation", "content"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [
-                (host, number_of(chain), number_of(children), number_of(text))
-                for host, page in zip(batch["host"], batch["html"])
-                for chain, children, text in read_blocks(page or "")
-            ]
-            yield pd.DataFrame(rows, columns=["host", "node", "presentation", "content"])
+            found = [read_blocks(page or "") for page in batch["html"]]
+            yield pd.DataFrame({
+                "host": batch["host"], "page": [page_number(blocks) for blocks in found],
+                "blocks": [[dict(zip(features, map(number_of, block))) for block in blocks] for blocks in found],
+            })
 
     def entropy(feature: str) -> DataFrame:
         """From 0, always the same, to 1, never twice the same."""
-        counts = seen.groupBy("host", "node", feature).agg(F.sum("n").alias("n"))
+        counts = seen.groupBy("host", "node", feature).agg(F.count("*").alias("n"))
         total = F.sum("n")
         return counts.groupBy("host", "node").agg(
             total.alias(f"{feature}_seen"),
@@ -191,11 +199,11 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
             F.coalesce(F.try_divide("spread", F.log(f"{feature}_seen")), F.lit(1.0)).alias(f"{feature}_entropy"),
         )
 
-    features = ["host", "node", "presentation", "content"]
-    of_hosts = keep(pages.mapInPandas(run, BLOCKS).groupBy(*features).agg(F.count("*").alias("n")), "style-tree")
-    seen = of_hosts.unionByName(of_hosts.withColumn("host", F.lit("")))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    sizes = sizes.unionByName(sizes.select(F.lit("").alias("host"), "pages")).groupBy("host").agg(F.sum("pages").alias("pages"))
+    of_hosts = keep(pages.mapInPandas(run, PAGES).dropDuplicates(["host", "page"]), "site-pages")
+    everywhere = of_hosts.dropDuplicates(["page"]).withColumn("host", F.lit(""))
+    judged = of_hosts.where("host <> ''").unionByName(everywhere)
+    seen = judged.select("host", F.inline("blocks"))
+    sizes = judged.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_SEEN)
     low = (
         entropy("presentation").join(entropy("content"), ["host", "node"]).join(sizes, "host")
         .where((F.col("content_seen") >= LEAST_SEEN) & (F.col("content_seen") >= LEAST_SHARE * F.col("pages")))

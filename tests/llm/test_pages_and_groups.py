@@ -48,6 +48,16 @@ def test_main_text_leaves_out_what_pages_share(spark):
     assert main_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_copied_pages_keep_their_text(spark):
+    page = "<body><article><h1>Title {n}</h1><p>First {n}</p><p>Second {n}</p></article></body>"
+    rows = [(n, "http://copies.example.com", page.replace("{n}", "same")) for n in range(100)]
+    rows += [(n, "http://mixed.example.com", page.replace("{n}", f"n{max(n, 380)}")) for n in range(200, 400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in main_text.main_text(pages).collect()}
+    assert found[0] == "Title same First same Second same"
+    assert found[200] == "Title n380 First n380 Second n380" and found[399] == "Title n399 First n399 Second n399"
+
+
 def shingle_sets(texts):
     hashes = similar_texts.WordHashes()
     return [set(similar_texts.shingles(t or "", hashes).tolist()) for t in texts]
