@@ -61,9 +61,6 @@ ARTICLE = {"article", "main"}
 # its presentations and its contents repeat: entropy 1 means all different.
 LEAST_SEEN = 10
 LEAST_IMPORTANCE = 0.3
-# ... and when it is on at least this share of the host's pages, which bounds
-# how many nodes of one host can be left out.
-LEAST_SHARE = 0.05
 
 PAGES = "host string, page long, blocks array<struct<node: long, presentation: long, content: long>>"
 
@@ -170,11 +167,12 @@ def page_number(blocks: list[tuple[str, str, str]]) -> int:
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """Per ``host``, the ``nodes`` of its style tree that are of low importance.
+    """Per ``host`` and ``page``, the page's ``nodes`` that are of low importance.
 
-    ``pages`` has host and html. The host ``''`` stands for all pages together
-    and serves hosts that show too little. Hosts of fewer than ``LEAST_SEEN``
-    different pages are not judged.
+    ``pages`` has host and html; ``page`` is its :func:`page_number`, and pages
+    without such nodes are left out. Nodes are judged among the pages of the
+    host and among all pages together, which serves hosts that show too little.
+    Hosts of fewer than ``LEAST_SEEN`` different pages are not judged.
     """
 
     features = ["node", "presentation", "content"]
@@ -204,12 +202,16 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
     judged = of_hosts.where("host <> ''").unionByName(everywhere)
     seen = judged.select("host", F.inline("blocks"))
     sizes = judged.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_SEEN)
-    low = (
+    low = keep(
         entropy("presentation").join(entropy("content"), ["host", "node"]).join(sizes, "host")
-        .where((F.col("content_seen") >= LEAST_SEEN) & (F.col("content_seen") >= LEAST_SHARE * F.col("pages")))
+        .where(F.col("content_seen") >= LEAST_SEEN)
         .where(F.greatest("presentation_entropy", "content_entropy") < LEAST_IMPORTANCE)
+        .select("host", "node"), "site-furniture",
     )
-    return low.groupBy("host").agg(F.collect_set("node").alias("nodes"))
+    # Each page gets its own nodes only, so a host may have any number of them.
+    on_pages = of_hosts.select("host", "page", F.explode(F.array_distinct("blocks.node")).alias("node"))
+    found = on_pages.join(low, ["host", "node"]).unionByName(on_pages.join(low.where("host = ''").select("node"), "node"))
+    return found.groupBy("host", "page").agg(F.collect_set("node").alias("nodes"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -220,21 +222,21 @@ def main_text(pages: DataFrame) -> DataFrame:
     text. Pages whose ``url`` is null or malformed are compared with all pages.
     """
     host = F.coalesce(host_and_path(F.col("url"))[0], F.lit(""))
-    others = [c for c in pages.columns if c not in ("text", "site_host", "host_nodes", "all_nodes")]
+    others = [c for c in pages.columns if c not in ("text", "site_host", "site_page", "site_blocks", "site_nodes")]
     hosted = pages.select(*others, host.alias("site_host"))
-    low = keep(unimportant_nodes(hosted.select(F.col("site_host").alias("host"), "html")), "site-furniture")
-    everywhere = low.where("host = ''").select(F.col("nodes").alias("all_nodes"))
-    # One row at most, of at most 1 / LEAST_SHARE nodes per block of a page.
-    common = everywhere.first()
-
-    @F.pandas_udf("string")
-    def run(page: pd.Series, nodes: pd.Series) -> pd.Series:
-        shared = frozenset(common["all_nodes"]) if common else frozenset()
-        out = []
-        for text, own in zip(page, nodes):
-            low_nodes = shared.union(own) if own is not None else shared
-            out.append(" ".join(t for chain, _, t in read_blocks(text or "") if number_of(chain) not in low_nodes))
-        return pd.Series(out, dtype=object)
-
-    of_host = low.where("host <> ''").select(F.col("host").alias("site_host"), F.col("nodes").alias("host_nodes"))
-    return hosted.join(of_host, "site_host", "left").select(*others, run(F.col("html"), F.col("host_nodes")).alias("text"))
+    low = keep(unimportant_nodes(hosted.select(F.col("site_host").alias("host"), "html")), "page-furniture")
+
+    @F.pandas_udf("page long, blocks array<struct<node: long, text: string>>")
+    def run(pages: pd.Series) -> pd.DataFrame:
+        found = [read_blocks(page or "") for page in pages]
+        return pd.DataFrame({
+            "page": [page_number(blocks) for blocks in found],
+            "blocks": [[{"node": number_of(chain), "text": text} for chain, _, text in blocks] for blocks in found],
+        })
+
+    read = hosted.withColumn("site_blocks", run("html")).withColumns(
+        {"site_page": F.col("site_blocks.page"), "site_blocks": F.col("site_blocks.blocks")})
+    of_page = low.select(F.col("host").alias("site_host"), F.col("page").alias("site_page"), F.col("nodes").alias("site_nodes"))
+    left = F.filter("site_blocks", lambda b: ~F.coalesce(F.array_contains("site_nodes", b["node"]), F.lit(False)))
+    return read.join(of_page, ["site_host", "site_page"], "left").select(
+        *others, F.array_join(F.transform(left, lambda b: b["text"]), " ").alias("text"))

@@ -58,6 +58,14 @@ def test_copied_pages_keep_their_text(spark):
     assert found[200] == "Title n380 First n380 Second n380" and found[399] == "Title n399 First n399 Second n399"
 
 
+def test_notices_on_few_pages_of_a_large_site_go(spark):
+    page = "<body>{notice}<article><h1>Title {n}</h1><p>First {n}</p></article></body>"
+    notice = '<div class="recall">Please return your kettle</div>'
+    rows = [(n, "http://large.example.com", page.replace("{n}", f"n{n}").replace("{notice}", notice if n < 12 else "")) for n in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["text"] for r in main_text.main_text(pages).collect()} == {f"Title n{n} First n{n}" for n in range(400)}
+
+
 def shingle_sets(texts):
     hashes = similar_texts.WordHashes()
     return [set(similar_texts.shingles(t or "", hashes).tolist()) for t in texts]
