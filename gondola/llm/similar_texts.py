@@ -116,13 +116,13 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def linked_texts(signatures: np.ndarray, sets: list[np.ndarray], left: np.ndarray) -> np.ndarray:
+def linked_texts(signatures: np.ndarray, sets: list[np.ndarray], left: np.ndarray | None = None) -> np.ndarray:
     """Symmetric matrix of the pairs at or above the threshold.
 
     ``left`` marks the first of two blocks, of which only pairs across are
-    compared; with one block all pairs are.
+    compared, none if one is empty; without it all pairs are.
     """
-    across = left[:, None] != left if not left.all() else ~np.eye(len(left), dtype=bool)
+    across = ~np.eye(len(sets), dtype=bool) if left is None else left[:, None] != left
     matches = np.zeros(across.shape, dtype=np.uint8)
     for done in range(0, VALUES, STEP):
         for column in signatures[:, done:done + STEP].T:
@@ -168,7 +168,8 @@ def compare_candidates(texts: DataFrame) -> DataFrame:
         group = group.sort_values("key", ignore_index=True)
         signatures = np.frombuffer(b"".join(group["signature"]), dtype=np.uint32).reshape(-1, VALUES)
         sets = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
-        left = (group["block"] == group["first"]).to_numpy()
+        two = group["first"].iloc[0] != group["second"].iloc[0]
+        left = (group["block"] == group["first"]).to_numpy() if two else None
         linked = linked_texts(signatures, sets, left)
         out = pd.DataFrame({"key": group["key"], "n_links": linked.sum(axis=1), "root": group["key"].to_numpy()[local_roots(linked)]})
         return out[out["n_links"] > 0]

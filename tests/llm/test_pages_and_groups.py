@@ -107,6 +107,15 @@ def test_similar_texts_equal_brute_force(spark, made_up_texts, monkeypatch):
     assert {i: r["n_links"] for i, r in found.items()} == {i: len(n) for i, n in enumerate(links)}
 
 
+@pytest.mark.parametrize("block", [0, 1])
+def test_links_count_once_beside_an_empty_block(spark, block):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(b"group", key, 2, block, t) for key, t in ((b"a", text), (b"b", text + " more"))]
+    texts = spark.createDataFrame(rows, "candidates binary, key binary, blocks int, block int, text string")
+    links = similar_texts.compare_candidates(texts).groupBy("key").agg(F.sum("n_links").alias("n")).collect()
+    assert [r["n"] for r in links] == [1, 1]
+
+
 def test_one_of_similar_texts_stays_whole(spark, made_up_texts):
     rows = [*enumerate(made_up_texts), (0, made_up_texts[0]), (None, made_up_texts[0]), (999, "alone " * 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"key": F.lit("k"), "kept_id": F.lit(1)})
