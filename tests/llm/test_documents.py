@@ -36,6 +36,16 @@ def test_lists_stay_like_their_edited_copies(spark):
     assert alike[0] > 0.25 and alike[1] == 0
 
 
+def test_short_lists_are_like_slightly_longer_ones(spark):
+    rows = []
+    for i in range(0, 80, 2):
+        words = [f"item{i}x{n}" for n in range(33)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:31]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    alike = [r["near_next"] for r in spots.compare_neighbours(docs).where("doc_id % 2 = 0").collect()]
+    assert sum(alike) / len(alike) > 0.8
+
+
 def test_next_document_and_edited_text(spark):
     rows = [(5, "abcdefgh"), (2000, "the cat sat on the mat"), (2000, "zz"), (9000, None), (None, "nul"), *((i, t) for i, t in enumerate(ODD_TEXTS, 9001))]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("found", F.lit(1))
