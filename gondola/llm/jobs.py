@@ -19,6 +19,7 @@ from gondola.llm import (
     near_vectors,
     packing,
     personal_data,
+    repeats,
     sharding,
     similar_texts,
     spots,
@@ -118,3 +119,9 @@ def group_near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings whose cosine is at least 0.95; the first of each is kept."""
     found = near_vectors.group_near_vectors(read_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long strings that stand earlier in the corpus."""
+    kept = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
