@@ -194,17 +194,16 @@ def cut_blocks(runs: DataFrame) -> DataFrame:
     return blocks.select(
         ranked(F.col("slice"), F.col("lead") - F.col("block") * BLOCK, F.lit(LENGTH - BLOCK + 1)).alias("core"),
         ranked(F.col("slice"), offset, n + LENGTH - 1).alias("whole"),
-        "doc", "version", (F.col("start") + offset).alias("start"), n.cast("int").alias("n"),
+        "doc", "version", (F.col("start") + offset).alias("start"), n.cast("int").alias("n"), F.col("start").alias("run"),
     )
 
 
 def cut_strings(runs: DataFrame, blocks: DataFrame) -> DataFrame:
     """The single strings of the blocks that must be told apart."""
-    strings = runs.select("doc", "version", "start", "slice", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("offset"))
-    rank = ranked(F.col("slice"), F.col("offset"), F.lit(LENGTH))
-    strings = strings.select(rank.alias("core"), rank.alias("whole"), "doc", "version", (F.col("start") + F.col("offset")).alias("start"), F.lit(1).alias("n"))
-    inside = blocks.select("doc", "version", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("n") - 1)).alias("start"))
-    return strings.join(inside, ["doc", "version", "start"], "left_semi")
+    texts = runs.select("doc", "version", F.col("start").alias("run"), "slice")
+    strings = blocks.join(texts, ["doc", "version", "run"]).withColumn("at", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("n") - 1)))
+    rank = ranked(F.col("slice"), F.col("at") - F.col("run"), F.lit(LENGTH))
+    return strings.select(rank.alias("core"), F.lit(0).cast("long").alias("whole"), "doc", "version", F.col("at").alias("start"), F.lit(1).alias("n"))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
