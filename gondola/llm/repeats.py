@@ -40,7 +40,7 @@ FILTER_WORDS = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PAIR = np.uint64(0xD6E8FEB86659FD93)
 
-RUNS = "core long, whole long, doc long, version long, start long, n int"
+RUNS = "core long, whole long, doc long, version int, start long, n int"
 SLICES = f"{RUNS}, lead int, slice binary"
 
 
@@ -239,9 +239,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
-                       F.xxhash64(text).alias("version"), text.alias("text"))
+                       F.hash(text).alias("version"), text.alias("text"))
     found = repeated_runs(rows.where(F.octet_length("text") >= LENGTH))
-    found = found.distinct().groupBy("doc", "version").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    found = found.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
