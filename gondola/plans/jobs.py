@@ -32,6 +32,7 @@ from gondola.operators import offers as O
 from gondola.operators import prices as PR
 from gondola.operators import reports as R
 from gondola.sources import pages as P
+from gondola.sources import records
 from gondola.sources.tables import read_table, scan_listings as _scan_listings, table_path
 
 DEFAULT_MARKET_KEY = "precocerto"
@@ -91,7 +92,7 @@ def shelf_categories(spark, base):
 
 
 def page_signatures(spark, base):
-    return P.page_signatures(_t(spark, base, "landed_pages"))
+    return records.page_signatures(_t(spark, base, "landed_pages"))
 
 
 def trim_page_runs(spark, base):

@@ -59,7 +59,7 @@ def collect_market_offers(
     done = None
     if ingested_path:
         done = _read_or_empty(spark, ingested_path, "page_seq bigint").select("page_seq").distinct()
-    offers, quarantine = O.collect_offers(landed, run_id, done=done, store=S.materialize, **url_bases)
+    offers, quarantine = O.collect_offers(landed, run_id, done=done, **url_bases)
     have = _read_or_empty(spark, offers_path, schemas.OFFER_LOG).select("seq")
     fresh = offers.join(have, "seq", "left_anti")
     T.append_to(fresh, offers_path, ["market"])

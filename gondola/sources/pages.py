@@ -32,20 +32,10 @@ _ATTRS = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
-# Page fields carried along with extracted rows (as one ``_page`` struct) so
-# later steps need no join back to the pages.
-PAGE_INFO = [
-    "run_id", "market", "branch", "category", "category_key", "subcategory",
-    "request_key", "fetched_at",
-]
-
-
-def _page(carry: bool) -> list:
-    return [F.struct(*PAGE_INFO).alias("_page")] if carry else []
-
-
-def _kept(carry: bool) -> list:
-    return ["_page"] if carry else []
+# Where the answers of each format hold their items and declared totals.
+GRAPHQL_ITEMS, GRAPHQL_COUNT = "$.data.search.products.edges", "$.data.search.products.pageInfo.totalCount"
+FEED_ITEMS = "$.return.products"
+GRID_ITEMS, GRID_COUNT = "$.productSearch.productIds", "$.productSearch.count"
 
 
 def pages_of(landed: DataFrame, fmt: str, ok_only: bool = True) -> DataFrame:
@@ -72,33 +62,35 @@ def _items(v: Column, path: str) -> Column:
 # --------------------------------------------------------------------- GraphQL
 
 
-def extract_graphql_offers(landed: DataFrame, carry: bool = False) -> DataFrame:
-    """One raw offer per ``data.search.products.edges`` node."""
-    pages = pages_of(landed, "graphql").select(
-        "page_seq", "category", F.try_parse_json("body").alias("v"), *_page(carry)
-    )
-    rows = pages.select(
-        "page_seq", "category", *_kept(carry),
-        F.posexplode(_items(F.col("v"), "$.data.search.products.edges")).alias("position", "e"),
-    )
-    e = F.col("e")
+def named(fields: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in fields.items()]
+
+
+def graphql_fields(e: Column) -> dict[str, Column]:
+    """The fields of one edge of a search answer."""
     name = text.repair_mojibake(_str(e, "$.node.name"))
     brand = text.repair_mojibake(_str(e, "$.node.brand.name"))
     gtin = _str(e, "$.node.gtin")
     image = F.coalesce(_str(e, "$.node.image[0].url"), _str(e, "$.node.image.url"))
+    return {
+        "source_id": _str(e, "$.node.id"),
+        "name": F.coalesce(F.upper(text.strip_edges(name)), F.lit("N/A")),
+        "brand": F.coalesce(brand, F.lit("N/A")),
+        "ean": F.when(F.length(gtin) >= 12, gtin).otherwise(F.lit("N/A")),
+        "image_url": F.coalesce(image, F.lit("N/A")),
+        "low_price": _money(e, "$.node.offers.lowPrice"),
+        "first_price": _money(e, "$.node.offers.offers[0].price"),
+        "_unparsable": F.try_variant_get(e, "$.node", "variant").isNull(),
+    }
+
+
+def extract_graphql_offers(landed: DataFrame) -> DataFrame:
+    """One raw offer per ``data.search.products.edges`` node."""
+    edges = _items(F.try_parse_json("body"), GRAPHQL_ITEMS)
+    rows = pages_of(landed, "graphql").select("page_seq", "category", F.posexplode(edges).alias("position", "e"))
     return rows.select(
-        "page_seq",
-        F.col("position").cast("int").alias("position"),
-        _str(e, "$.node.id").alias("source_id"),
-        F.coalesce(F.upper(text.strip_edges(name)), F.lit("N/A")).alias("name"),
-        F.coalesce(brand, F.lit("N/A")).alias("brand"),
-        F.when(F.length(gtin) >= 12, gtin).otherwise(F.lit("N/A")).alias("ean"),
-        F.coalesce(image, F.lit("N/A")).alias("image_url"),
-        _money(e, "$.node.offers.lowPrice").alias("low_price"),
-        _money(e, "$.node.offers.offers[0].price").alias("first_price"),
-        "category",
-        F.try_variant_get(e, "$.node", "variant").isNull().alias("_unparsable"),
-        *_kept(carry),
+        "page_seq", F.col("position").cast("int").alias("position"),
+        *named(graphql_fields(F.col("e"))), "category",
     )
 
 
@@ -148,27 +140,29 @@ def _json_text(quoted: Column) -> Column:
     return F.coalesce(F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>")[0], plain)
 
 
-def extract_embedded_offers(landed: DataFrame, carry: bool = False) -> DataFrame:
+def embedded_fields(record: Column) -> dict[str, Column]:
+    """The fields of one record of :func:`embedded_records`."""
+    value = dict(zip(EMBEDDED_FIELDS, (record[i] for i in range(len(EMBEDDED_FIELDS)))))
+    return {
+        "source_id": F.translate(value["id"], '"', ""),
+        "name": _json_text(value["name"]),
+        "slug": _json_text(value["slug"]),
+        "image": _json_text(value["image"]),
+        "price": value["price"].try_cast("double").cast(schemas.MONEY),
+        "discount": value["priceWithDiscount"].try_cast("double").cast(schemas.MONEY),
+    }
+
+
+def extract_embedded_offers(landed: DataFrame) -> DataFrame:
     """Every ``EcommerceProduct`` record found in a text page, in body order."""
-    pages = pages_of(landed, "embedded").select("page_seq", embedded_records(F.col("body")).alias("recs"), *_page(carry))
+    pages = pages_of(landed, "embedded").select("page_seq", embedded_records(F.col("body")).alias("recs"))
     rows = pages.select(
-        "page_seq", *_kept(carry),
+        "page_seq",
         F.size("recs").cast("int").alias("raw_count"),
         F.posexplode("recs").alias("position", "rec"),
     )
-    value = dict(zip(EMBEDDED_FIELDS, (F.col("rec")[i] for i in range(len(EMBEDDED_FIELDS)))))
     return rows.select(
-        "page_seq",
-        F.col("position").cast("int").alias("position"),
-        F.translate(value["id"], '"', "").alias("source_id"),
-        _json_text(value["name"]).alias("name"),
-        _json_text(value["slug"]).alias("slug"),
-        _json_text(value["image"]).alias("image"),
-        value["price"].try_cast("double").cast(schemas.MONEY).alias("price"),
-        value["priceWithDiscount"].try_cast("double").cast(schemas.MONEY).alias("discount"),
-        "raw_count",
-        *_kept(carry),
-    )
+        "page_seq", F.col("position").cast("int").alias("position"), *named(embedded_fields(F.col("rec"))), "raw_count")
 
 
 # ------------------------------------------------------------------------ HTML
@@ -233,6 +227,7 @@ def _has_class(tag: Column, cls: str) -> Column:
     return F.array_contains(classes, cls)
 
 
+_TAG = r"</?[a-zA-Z]" + _ATTRS + ">"
 _IMG_TAG = r"(?i)<img\b" + _ATTRS + ">"
 _FORM_OPEN = r"(?i)^<form\b" + _ATTRS + ">"
 _INPUT_TAG = r"(?i)<input\b" + _ATTRS + ">"
@@ -244,50 +239,53 @@ def _slug_tag(form: Column) -> Column:
     return F.get(F.filter(inputs, lambda t: attribute(t, "name", decode=False) == "slug"), F.lit(0))
 
 
-def html_forms(landed: DataFrame, ok_only: bool = True, carry: bool = False) -> DataFrame:
-    """Product forms of HTML pages with their opening tag, slug and image.
+def page_segments(body: Column) -> Column:
+    """A page without comments and scripts, cut before every ``<form``."""
+    return F.split(strip_comments_and_scripts(body), r"(?i)(?=<form\b)")
+
+
+def last_images(segments: str) -> Column:
+    """The last image tag of each segment, null where it has none."""
+    return F.transform(segments, lambda s: F.try_element_at(F.regexp_extract_all(s, F.lit(_IMG_TAG), 0), F.lit(-1)))
+
 
-    The cleaned page is split before every ``<form``; segment k holds form k
-    and everything up to the next form, so the nearest image before form k is
-    the last image of the nearest earlier segment that has one. All of it is
-    array work inside one row, so no shuffle is needed.
+def product_forms(segments: str, images: str) -> Column:
+    """Opening tag, slug input and nearest earlier image of each product form.
+
+    Segment k holds form k and everything up to the next form, so the image is
+    the last one of the nearest earlier segment that has any.
     """
-    pages = pages_of(landed, "html", ok_only).select(
-        "page_seq", "category", *_page(carry),
-        F.split(strip_comments_and_scripts(F.col("body")), r"(?i)(?=<form\b)").alias("segs"),
-    )
-    last_img = F.transform(
-        "segs", lambda s: F.try_element_at(F.regexp_extract_all(s, F.lit(_IMG_TAG), 0), F.lit(-1))
-    )
-    pages = pages.select("page_seq", "category", "segs", last_img.alias("imgs"), *_kept(carry))
-    forms = F.filter(
+    return F.filter(
         F.transform(
-            "segs",
+            segments,
             lambda s, i: F.struct(
-                i.alias("i"),
                 F.regexp_extract(s, _FORM_OPEN, 0).alias("tag"),
                 _slug_tag(F.regexp_extract(s, r"(?is)^.*?(?:</form\s*>|\z)", 0)).alias("slug_tag"),
-                F.try_element_at(
-                    F.filter(F.slice("imgs", 1, i), lambda x: x.isNotNull()), F.lit(-1)
-                ).alias("img"),
+                F.try_element_at(F.filter(F.slice(images, 1, i), lambda x: x.isNotNull()), F.lit(-1)).alias("img"),
             ),
         ),
         lambda f: (f["tag"] != "") & _has_class(f["tag"], "product-form"),
     )
-    rows = pages.select("page_seq", "category", *_kept(carry), F.posexplode(forms).alias("position", "f"))
-    img = F.col("f.img")
+
+
+def image_address(img: Column) -> Column:
+    return F.when(img.isNull(), F.lit("N/A")).otherwise(
+        F.coalesce(attribute(img, "data-src"), attribute(img, "src"), F.lit("N/A")))
+
+
+def html_forms(landed: DataFrame, ok_only: bool = True) -> DataFrame:
+    """Product forms of HTML pages with their data, slug and image.
+
+    All of it is array work inside one row, so no shuffle is needed.
+    """
+    pages = pages_of(landed, "html", ok_only).select("page_seq", "category", page_segments(F.col("body")).alias("segs"))
+    pages = pages.select("*", last_images("segs").alias("imgs"))
+    rows = pages.select("page_seq", "category", F.posexplode(product_forms("segs", "imgs")).alias("position", "f"))
     return rows.select(
-        "page_seq",
-        F.col("position").cast("int").alias("position"),
-        "category",
+        "page_seq", F.col("position").cast("int").alias("position"), "category",
         attribute(F.col("f.tag"), "data-json").alias("data_json"),
         attribute(F.col("f.slug_tag"), "value").alias("slug"),
-        F.when(img.isNull(), F.lit("N/A"))
-        .otherwise(
-            F.coalesce(attribute(img, "data-src"), attribute(img, "src"), F.lit("N/A"))
-        )
-        .alias("image_url"),
-        *_kept(carry),
+        image_address(F.col("f.img")).alias("image_url"),
     )
 
 
@@ -296,120 +294,70 @@ def preceding_images(landed: DataFrame) -> DataFrame:
     return html_forms(landed, ok_only=False).select("page_seq", "position", "image_url")
 
 
-def extract_html_offers(landed: DataFrame, carry: bool = False) -> DataFrame:
+def html_fields(v: Column, slug: Column, image_url: Column, category: Column) -> dict[str, Column]:
+    """The fields of one product form, from its parsed data."""
+    fields = {
+        "name": F.coalesce(_str(v, "$.item_name"), F.lit("SEM NOME")),
+        "brand": _str(v, "$.item_brand"),
+        "price": _money(v, "$.price"),
+        "category": F.coalesce(F.upper(_str(v, "$.item_category1")), category),
+        "subcategory": _str(v, "$.item_category2"),
+        "image_url": image_url,
+    }
+    return {
+        "source_id": F.coalesce(_str(v, "$.item_id"), slug),
+        **{name: F.when(v.isNotNull(), column) for name, column in fields.items()},
+        "_unparsable": v.isNull(),
+    }
+
+
+def extract_html_offers(landed: DataFrame) -> DataFrame:
     """One raw offer per product form, fields read from its ``data-json``."""
-    forms = html_forms(landed, carry=carry).withColumn("v", F.try_parse_json("data_json"))
-    v = F.col("v")
-    ok = v.isNotNull()
-
-    def from_json(c: Column) -> Column:
-        return F.when(ok, c)
-
-    return forms.select(
-        "page_seq", "position",
-        F.coalesce(_str(v, "$.item_id"), F.col("slug")).alias("source_id"),
-        from_json(F.coalesce(_str(v, "$.item_name"), F.lit("SEM NOME"))).alias("name"),
-        from_json(_str(v, "$.item_brand")).alias("brand"),
-        from_json(_money(v, "$.price")).alias("price"),
-        from_json(F.coalesce(F.upper(_str(v, "$.item_category1")), F.col("category"))).alias("category"),
-        from_json(_str(v, "$.item_category2")).alias("subcategory"),
-        from_json(F.col("image_url")).alias("image_url"),
-        (~ok).alias("_unparsable"),
-        *_kept(carry),
-    )
-
-
-def page_signatures(landed: DataFrame) -> DataFrame:
-    """Item ids of each HTML page joined by a pipe, in document order.
-
-    Computed inside each page row (no shuffle); a page with no product
-    form has the empty signature.
-    """
-    stats = html_page_stats(pages_of(landed, "html"))
-    return stats.select("page_seq", "signature")
+    forms = html_forms(landed).withColumn("v", F.try_parse_json("data_json"))
+    fields = html_fields(F.col("v"), F.col("slug"), F.col("image_url"), F.col("category"))
+    return forms.select("page_seq", "position", *named(fields))
 
 
-def _html_stats(body: Column) -> Column:
-    """(items, signature) of an HTML page, computed inside the row."""
-    segs = F.split(strip_comments_and_scripts(body), r"(?i)(?=<form\b)")
-    forms = F.filter(
-        F.transform(
-            segs,
-            lambda s: F.struct(
-                F.regexp_extract(s, _FORM_OPEN, 0).alias("tag"),
-                F.regexp_extract(s, r"(?is)^.*?(?:</form\s*>|\z)", 0).alias("body"),
-            ),
-        ),
-        lambda f: (f["tag"] != "") & _has_class(f["tag"], "product-form"),
-    )
-    sids = F.transform(
-        forms,
-        lambda s: F.coalesce(
-            _str(F.try_parse_json(attribute(s["tag"], "data-json")), "$.item_id"),
-            attribute(_slug_tag(s["body"]), "value"),
-            F.lit(""),
-        ),
-    )
-    return F.struct(F.size(forms).alias("items"), F.array_join(sids, "|").alias("signature"))
-
+# ------------------------------------------------------------------------ Feed
 
-def html_page_stats(landed: DataFrame) -> DataFrame:
-    """Form count and signature per HTML page, computed inside the row."""
-    st = _html_stats(F.col("body"))
-    return landed.where(F.col("format") == "html").select(
-        "page_seq",
-        st["items"].alias("items"),
-        F.lit(None).cast("bigint").alias("declared"),
-        st["signature"].alias("signature"),
-    )
 
+def feed_fields(p: Column) -> dict[str, Column]:
+    """The fields of one product of a feed."""
+    return {
+        "sku": _str(p, "$.sku"),
+        "catid": F.try_variant_get(p, "$.catid", "int"),
+        "barcode": _str(p, "$.barcode"),
+        "name": _str(p, "$.name"),
+        "price": _money(p, "$.price"),
+        "club_price": _money(p, "$.offer.offer_connect"),
+        "imghash": _str(p, "$.imghash"),
+        "is_kg": F.coalesce(F.try_variant_get(p, "$.is_kg", "int"), F.lit(0)),
+        "_unparsable": F.try_variant_get(p, "$", "map<string,variant>").isNull(),
+    }
 
-# ------------------------------------------------------------------------ Feed
 
-
-def extract_feed_offers(landed: DataFrame, carry: bool = False) -> DataFrame:
+def extract_feed_offers(landed: DataFrame) -> DataFrame:
     """One raw offer per ``return.products`` element of REST feed pages."""
-    pages = pages_of(landed, "feed").select(
-        "page_seq", "subcategory", _items(F.try_parse_json("body"), "$.return.products").alias("ps"),
-        *_page(carry),
-    )
-    rows = pages.select(
-        "page_seq", "subcategory", *_kept(carry),
-        F.size("ps").cast("int").alias("raw_count"),
-        F.posexplode("ps").alias("position", "p"),
-    )
-    p = F.col("p")
+    pages = pages_of(landed, "feed").select("page_seq", "subcategory", _items(F.try_parse_json("body"), FEED_ITEMS).alias("ps"))
+    rows = pages.select("page_seq", "subcategory", F.size("ps").cast("int").alias("raw_count"), F.posexplode("ps").alias("position", "p"))
     return rows.select(
-        "page_seq",
-        F.col("position").cast("int").alias("position"),
-        _str(p, "$.sku").alias("sku"),
-        F.try_variant_get(p, "$.catid", "int").alias("catid"),
-        _str(p, "$.barcode").alias("barcode"),
-        _str(p, "$.name").alias("name"),
-        _money(p, "$.price").alias("price"),
-        _money(p, "$.offer.offer_connect").alias("club_price"),
-        _str(p, "$.imghash").alias("imghash"),
-        F.coalesce(F.try_variant_get(p, "$.is_kg", "int"), F.lit(0)).alias("is_kg"),
-        F.col("subcategory").alias("requested_subcategory"),
-        "raw_count",
-        F.try_variant_get(p, "$", "map<string,variant>").isNull().alias("_unparsable"),
-        *_kept(carry),
+        "page_seq", F.col("position").cast("int").alias("position"), *named(feed_fields(F.col("p"))),
+        F.col("subcategory").alias("requested_subcategory"), "raw_count",
     )
 
 
 # ----------------------------------------------------------- Grid and detail
 
 
-def extract_listing_ids(landed: DataFrame, carry: bool = False) -> DataFrame:
+def extract_listing_ids(landed: DataFrame) -> DataFrame:
     """Listed product ids and the declared total of search grid pages."""
     pages = pages_of(landed, "grid").select(
         "page_seq", "run_id", "market", "category", F.try_parse_json("body").alias("v"),
-        *_page(carry),
     )
     rows = pages.select(
-        "page_seq", "run_id", "market", "category", *_kept(carry),
-        F.try_variant_get("v", "$.productSearch.count", "int").alias("declared_count"),
-        F.posexplode(_items(F.col("v"), "$.productSearch.productIds")).alias("position", "e"),
+        "page_seq", "run_id", "market", "category",
+        F.try_variant_get("v", GRID_COUNT, "int").alias("declared_count"),
+        F.posexplode(_items(F.col("v"), GRID_ITEMS)).alias("position", "e"),
     )
     return rows.select(
         "page_seq",
@@ -419,29 +367,29 @@ def extract_listing_ids(landed: DataFrame, carry: bool = False) -> DataFrame:
         "declared_count",
         "category",
         "market",
-        *_kept(carry),
     )
 
 
+def detail_fields(v: Column) -> dict[str, Column]:
+    """The fields of a product's detail page."""
+    return {
+        "name": _str(v, "$.product.productName"),
+        "brand": _str(v, "$.product.brand"),
+        "price": _money(v, "$.product.price.sales.value"),
+        "image_url": F.coalesce(_str(v, "$.product.images.large[0].absURL"), F.lit("")),
+    }
+
+
 def extract_detail_offers(landed: DataFrame) -> DataFrame:
     """One raw offer per product detail page with valid JSON."""
     pages = pages_of(landed, "detail").select(
         "page_seq", "run_id", "market", "request_key", "fetched_at", F.try_parse_json("body").alias("v")
     ).where(F.col("v").isNotNull())
-    v = F.col("v")
     return pages.select(
-        "page_seq", "run_id",
-        F.col("request_key").alias("source_id"),
-        _str(v, "$.product.productName").alias("name"),
-        _str(v, "$.product.brand").alias("brand"),
-        _money(v, "$.product.price.sales.value").alias("price"),
-        F.coalesce(_str(v, "$.product.images.large[0].absURL"), F.lit("")).alias("image_url"),
-        "market",
-        "fetched_at",
-    )
+        "page_seq", "run_id", F.col("request_key").alias("source_id"), *named(detail_fields(F.col("v"))), "market", "fetched_at")
 
 
-def listing_details(landed: DataFrame, carry: bool = False) -> DataFrame:
+def listing_details(landed: DataFrame) -> DataFrame:
     """Grid ids joined to their detail page of the same run and market.
 
     When a run holds several detail pages for one id, the latest page wins;
@@ -449,7 +397,7 @@ def listing_details(landed: DataFrame, carry: bool = False) -> DataFrame:
     (run, market, id), so the join is an ordinary shuffled equi-join whose
     sides are each reduced first.
     """
-    ids = extract_listing_ids(landed, carry)
+    ids = extract_listing_ids(landed)
     details = extract_detail_offers(landed)
     latest = details.groupBy("run_id", "market", "source_id").agg(
         F.max_by(
@@ -467,7 +415,6 @@ def listing_details(landed: DataFrame, carry: bool = False) -> DataFrame:
         F.col("d.price").alias("price"),
         F.col("d.image_url").alias("image_url"),
         F.upper("category").alias("category"),
-        *_kept(carry),
     )
 
 
@@ -596,7 +543,7 @@ def extract_product_links(
         "page_seq",
         F.col("position").cast("int").alias("position"),
         F.when(href.startswith("/"), F.concat(F.lit(base_url), href)).otherwise(href).alias("url"),
-        text.strip_edges(decode_entities(name)).alias("name"),
+        text.strip_edges(decode_entities(F.regexp_replace(name, _TAG, ""))).alias("name"),
         "category",
     )
 
@@ -607,35 +554,3 @@ def upsert_links(links: DataFrame) -> DataFrame:
     rows = links.withColumn("seq", seq)
     best = rows.groupBy("url").agg(F.max_by(F.struct("name", "category", "seq"), "seq").alias("w"))
     return best.select("url", "w.name", "w.category", "w.seq")
-
-
-def page_stats(fmt: Column, body: Column) -> Column:
-    """Item count, declared total and signature of a paginated page.
-
-    One ``CASE`` over the format, so each page is parsed once, inside its
-    own row, and only the branch of its format is evaluated.
-    """
-    v = F.try_parse_json(body)
-    null_count = F.lit(None).cast("bigint")
-    null_sig = F.lit(None).cast("string")
-
-    def stats(items: Column, declared: Column = null_count, signature: Column = null_sig) -> Column:
-        return F.struct(
-            items.cast("int").alias("items"), declared.cast("bigint").alias("declared"),
-            signature.alias("signature"),
-        )
-
-    html = _html_stats(body)
-    return (
-        F.when(fmt == "graphql", stats(
-            F.size(_items(v, "$.data.search.products.edges")),
-            F.try_variant_get(v, "$.data.search.products.pageInfo.totalCount", "bigint"),
-        ))
-        .when(fmt == "embedded", stats(F.size(embedded_records(body))))
-        .when(fmt == "html", stats(html["items"], null_count, html["signature"]))
-        .when(fmt == "feed", stats(F.size(_items(v, "$.return.products"))))
-        .when(fmt == "grid", stats(
-            F.size(_items(v, "$.productSearch.productIds")),
-            F.try_variant_get(v, "$.productSearch.count", "bigint"),
-        ))
-    )

@@ -14,6 +14,7 @@ from gondola.operators import comparison, history
 from gondola.operators import offers as O
 from gondola.plans import runs
 from gondola.sources import pages as P
+from gondola.sources import records
 from gondola.sources import tables as T
 from tests.test_pages import landed
 
@@ -43,7 +44,7 @@ def test_html_tags_of_any_length(spark):
     pages = landed(spark, [(1, "html", body, {})])
     rows = P.extract_html_offers(pages).orderBy("position").collect()
     assert [(r["source_id"], r["image_url"]) for r in rows] == [("1", "i.jpg"), ("a&b", "i.jpg")]
-    assert P.page_signatures(pages).first()["signature"] == "1|a&b"
+    assert records.page_signatures(pages).first()["signature"] == "1|a&b"
 
 
 def test_links_are_all_read_unless_limited(spark):
