@@ -45,6 +45,16 @@ def latest_prices(facts: DataFrame, market_id: int | None = None) -> DataFrame:
     )
 
 
+def update_latest_prices(latest: DataFrame, added: DataFrame) -> DataFrame:
+    """The latest prices once the facts ``added`` are published.
+
+    Equals :func:`latest_prices` over all facts, late ones included, but reads
+    only one row per product and market besides the new facts.
+    """
+    columns = ["product_id", "market_id", "price", "collected_at"]
+    return latest_prices(latest.select(*columns).unionByName(added.select(*columns)))
+
+
 def sync_candidates(listings: DataFrame, markets: DataFrame | None = None, as_of=None) -> DataFrame:
     """One candidate price per (product, market) from publishable listings.
 
@@ -98,6 +108,8 @@ def market_changed_prices(
     """Changed prices of one market's slice, with the key's market id."""
     from gondola.operators.catalog import market_slice
 
+    # One instant for every market, whatever its newest listing.
+    as_of = as_of_column(listings, as_of)
     sliced = market_slice(listings, markets, market_key)
     # A market has one id; as a literal it prunes the partitions of the facts.
     ids = [r[0] for r in markets.where(F.col("market_key") == market_key).select("market_id").distinct().collect()]
@@ -111,7 +123,8 @@ def daily_prices(
     """First price per product, market and day of recent listings.
 
     Emitted unless that day already holds a fact; unchanged prices are
-    emitted too. Days are compared whole.
+    emitted too. Days are compared whole. Of the facts, only those of the
+    recent days are read.
     """
     as_of_col = as_of_column(listings, as_of)
     recent = recent_listings(listings, as_of_col).where(
@@ -123,6 +136,8 @@ def daily_prices(
     best = rows.groupBy("product_id", "market_id", "day").agg(
         F.min(F.struct("collected_at", "price", "source_id")).alias("b")
     )
+    first_day = F.date_trunc("day", as_of_col - F.expr("INTERVAL 24 HOURS"))
+    facts = facts.where(F.col("collected_at") >= first_day)
     have = facts.select("product_id", "market_id", F.to_date("collected_at").alias("day")).distinct()
     fresh = best.join(have, ["product_id", "market_id", "day"], "left_anti")
     return fresh.select(

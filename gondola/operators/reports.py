@@ -93,6 +93,7 @@ def sync_summary(
     """
     from gondola.operators.prices import market_changed_prices
 
+    as_of = C.as_of_column(listings, as_of)
     sliced = C.market_slice(listings, markets, market_key)
     counts = sliced.agg(F.count(F.lit(1)).alias("total"))
     kept = C.publishable(sliced, as_of).select(F.count(F.lit(1))).scalar()

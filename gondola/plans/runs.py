@@ -135,6 +135,7 @@ def sync_market_catalog(spark: SparkSession, paths: SyncPaths, market_key: str,
     catalog = spark.read.schema(schemas.PRODUCT_CATALOG).parquet(paths.catalog)
     markets = spark.read.schema(schemas.MARKET_NAMES).parquet(paths.markets)
     facts = spark.read.schema(schemas.PRICE_FACTS).parquet(paths.facts)
+    as_of = C.as_of_column(listings, as_of)
     sliced = C.market_slice(listings, markets, market_key).drop("market_id")
     dedup = C.dedupe_product_names(sliced, markets, as_of)
     T.write_snapshot(C.upsert_products(dedup, catalog), paths.new_catalog)

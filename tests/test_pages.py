@@ -6,6 +6,7 @@ import json
 from gondola import schemas
 from gondola.operators import offers as O
 from gondola.sources import pages as P
+from gondola.sources import records
 
 WHEN = dt.datetime(2025, 3, 3, 8, 0, 0)
 
@@ -48,7 +49,7 @@ def test_html_forms_images_and_signature(spark):
     assert offers[1]["name"] == "Sem id" and offers[1]["category"] == "CAT"
     assert offers[2]["name"] is None and offers[2]["price"] is None
     assert [o["image_url"] for o in offers] == ["https://img/1.jpg", "https://img/1.jpg", None]
-    sig = P.page_signatures(pages).first()
+    sig = records.page_signatures(pages).first()
     assert sig["signature"] == "1|p-2|p-3"
     reasons = {r["position"]: r["reason"] for r in O.validate_offers(pages).collect()}
     assert reasons == {0: None, 1: None, 2: "unparsable"}

@@ -57,7 +57,7 @@ def test_links_are_all_read_unless_limited(spark):
 
 
 def test_only_feed_offers_take_the_subcategory_of_their_page(spark):
-    feed = json.dumps({"return": {"products": [{"sku": 1, "name": "A", "price": 2}]}})
+    feed = json.dumps({"return": {"products": [{"sku": 1, "name": "A", "price": 2, "catid": 5}]}})
     node = {"node": {"id": "2", "name": "B", "offers": {"lowPrice": 2}}}
     graphql = json.dumps({"data": {"search": {"products": {"edges": [node]}}}})
     pages = landed(spark, [(1, "feed", feed, {"subcategory": "11"}), (2, "graphql", graphql, {"subcategory": "11"}),
