@@ -31,12 +31,15 @@ def bloom_filter(keys: DataFrame) -> DataFrame:
     )
 
 
-def possible_hits(probes: DataFrame, keys: DataFrame) -> DataFrame:
-    """The probes whose key may be listed: every listed one, few others."""
+def possible_hits(probes: DataFrame, keys: DataFrame, others: bool = False) -> DataFrame:
+    """The probes whose key may be listed: every listed one, few others.
+
+    With ``others``, the rest: probes whose key is certainly not listed.
+    """
     block, words = filter_bits(F.col("key"))
     hit = F.lit(True)
     for word, name in zip(words, WORDS):
         hit = hit & (F.col(name).bitwiseAND(word) == word)
     # At most BLOCKS rows of 40 bytes.
     blocks = F.broadcast(bloom_filter(keys))
-    return probes.join(blocks, (block == F.col("filter_block")) & hit).select(*probes.columns)
+    return probes.join(blocks, (block == F.col("filter_block")) & hit, "left_anti" if others else "left_semi")

@@ -1,23 +1,27 @@
 """The main text of web pages, by comparing the pages of a site.
 
-The pages of a host are merged into one site style tree: its nodes are the
-chains of elements from the page's body down, each with the presentations (child
-elements) and contents it has been seen with. What looks and reads the same on
-page after page has low entropy and is furniture of the site; branches of low
-importance are left out of every page. Copies of a page count once, as they say
-nothing about what different pages share. Elements that say what they are (menus,
-footers, forms, adverts, comments) are left out wherever they occur.
+The pages of a host are merged into one site style tree. Its nodes are containers
+(divisions, lists, tables), told apart by the elements around them; each has the
+presentations (child elements) and the contents it has been seen with. A node is
+important as far as its presentations differ and its text stands on one page
+only; nodes of low importance are left out of every page. Copies of a page count
+once, as they say nothing about what different pages share.
+
+Elements whose tag says that they are no main text (menus, footers, forms) go
+wherever they occur. Names in class or id only count against containers beside
+the article or, on pages without one, beside the container that holds most of the
+text. What stands in an article stays, headings that all articles share included.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from math import inf
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.llm.url_rules import host_and_path
@@ -44,6 +48,11 @@ INLINE = {
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                   "th": {"td", "th"}, "option": {"option"}}
 
+# Elements that group others. Headings, paragraphs and items belong to the one around them.
+CONTAINERS = {"", "html", "body", "div", "section", "main", "header", "ul", "ol", "dl", "table", "center", "fieldset", "details"}
+# Elements that may stand in a page's head; any other one ends it.
+IN_HEAD = {"title", "meta", "link", "style", "script", "base", "noscript", "template"}
+
 # Elements that never hold main text, and words in class, id or role that say so.
 FURNITURE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "template", "svg",
              "canvas", "object", "audio", "video"} | RAW
@@ -57,21 +66,17 @@ FURNITURE_WORDS = {
 # Headers above the article are the site's; one within it holds its title.
 ARTICLE = {"article", "main"}
 
-# A node is judged once its host shows it this often, and left out when both
-# its presentations and its contents repeat: entropy 1 means all different.
-LEAST_SEEN = 10
-LEAST_IMPORTANCE = 0.3
+# Nodes of less importance are left out: 0 means always the same, 1 never.
+LEAST_IMPORTANCE = 0.5
 
-PAGES = "host string, page long, blocks array<struct<node: long, presentation: long, content: long>>"
+BLOCKS = "page long, blocks array<struct<node: long, presentation: long, text: string>>"
 
 
-def says_furniture(tag: str, attributes: str) -> bool:
-    if tag in FURNITURE:
-        return True
+def says_furniture(attributes: str) -> bool:
     if "=" not in attributes:
         return False
     words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[\s_-]+", "".join(g or "" for g in m.groups()).lower())}
-    return not words.isdisjoint(FURNITURE_WORDS) and tag not in ("body", "html", *ARTICLE)
+    return not words.isdisjoint(FURNITURE_WORDS)
 
 
 def element_name(tag: str, attributes: str) -> str:
@@ -80,24 +85,37 @@ def element_name(tag: str, attributes: str) -> str:
     return f"{tag}.{re.sub(r'[0-9]+', '', named[1])}" if named else tag
 
 
-def read_blocks(page: str) -> list[tuple[str, str, str]]:
-    """(chain of elements, siblings before, text) of each block, in page order.
+class Element:
+    """An element of a page, the container it belongs to, and what it holds."""
+
+    def __init__(self, tag: str, name: str, parent: Element | None, labelled: bool = False):
+        self.tag, self.parent = tag, parent
+        self.in_article = tag in ARTICLE or parent is not None and parent.in_article
+        self.labelled = labelled
+        self.has_article, self.gone, self.chars = tag in ARTICLE, False, 0
+        self.children: list[str] = []
+        self.node = number_of(f"{parent.node if parent else ''}/{name}")
+        self.container = self if parent is None or tag in CONTAINERS else parent.container
+
 
-    White space within a block is one space. Furniture is left out with all it
-    holds. Elements left open end with their parent; text outside any body
-    counts as well.
+def read_blocks(page: str) -> list[tuple[int | None, int | None, str]]:
+    """(node, presentation, text) of each block outside furniture, in page order.
+
+    White space within a block is one space. Elements left open end with their
+    parent; text outside any body counts as well. Blocks that stay whatever their
+    site looks like have no node: those in an article or, on a page without one,
+    in a container that holds half of the page's text or more by itself.
     """
-    blocks: list[tuple[str, str, str]] = []
-    # Each open element: tag, chain down to it, names of its children so far.
-    open_elements: list[tuple[str, str, list[str]]] = [("", "", [])]
+    root = Element("", "", None)
+    elements, blocks = [root], []
+    open_elements = [root]
     parts: list[str] = []
     hidden = 0  # how many elements were open when furniture began
     at = 0
 
     def end_block() -> None:
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            _, chain, children = open_elements[-1]
-            blocks.append((chain, ",".join(children), text))
+            blocks.append((open_elements[-1], text))
         parts.clear()
 
     def close(depth: int) -> None:
@@ -115,16 +133,14 @@ def read_blocks(page: str) -> list[tuple[str, str, str]]:
             continue
         attributes = found["attributes"]
         if found["end"]:
-            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == tag), 0)
+            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag), 0)
             if depth:
                 close(depth)
             elif tag not in INLINE and not hidden:
                 end_block()
             continue
-        furniture = not hidden and (
-            says_furniture(tag, attributes)
-            or tag == "header" and not any(e[0] in ARTICLE for e in open_elements)
-        )
+        if hidden and open_elements[hidden].tag == "head" and tag not in IN_HEAD:
+            close(hidden)
         if tag in RAW and not attributes.endswith("/"):
             # The content runs to the element's own end tag, whatever it holds.
             end = re.compile(rf"</{re.escape(tag)}[^>]*+>?", re.IGNORECASE).search(page, at)
@@ -132,6 +148,7 @@ def read_blocks(page: str) -> list[tuple[str, str, str]]:
             if tag not in INLINE and not hidden:
                 end_block()
             continue
+        furniture = not hidden and (tag in FURNITURE or tag == "header" and not open_elements[-1].in_article)
         if tag in INLINE and not furniture:
             continue
         if not hidden and tag not in INLINE:
@@ -141,77 +158,99 @@ def read_blocks(page: str) -> list[tuple[str, str, str]]:
         if tag not in INLINE:
             # A new block ends an open paragraph, a new item the one before.
             ends = {"p"} | CLOSED_BY_NEXT.get(tag, set())
-            while len(open_elements) > 1 and open_elements[-1][0] in ends:
+            while len(open_elements) > 1 and open_elements[-1].tag in ends:
                 close(len(open_elements) - 1)
-        name = element_name(tag, attributes)
-        open_elements[-1][2].append(name)
-        if len(open_elements[-1][2]) > 8:
-            del open_elements[-1][2][0]
-        chain = f"{open_elements[-1][1]}/{name}" if len(open_elements) < 32 else open_elements[-1][1]
-        open_elements.append((tag, chain, []))
-        if furniture and not hidden:
+        name, parent = element_name(tag, attributes), open_elements[-1]
+        parent.children.append(name)
+        open_elements.append(Element(tag, name, parent, tag in CONTAINERS and says_furniture(attributes)))
+        elements.append(open_elements[-1])
+        if furniture:
             hidden = len(open_elements) - 1
     if not hidden:
         parts.append(page[at:])
     end_block()
-    return blocks
+    return judge_blocks(elements, blocks)
+
+
+def judge_blocks(elements: list[Element], blocks: list[tuple[Element, str]]) -> list[tuple[int | None, int | None, str]]:
+    """Leave out labelled containers beside the main text; number the others."""
+    for element, text in blocks:
+        element.chars += len(text)
+    for element in reversed(elements[1:]):
+        element.parent.chars += element.chars
+        element.parent.has_article |= element.has_article
+    # Without an article, the container that holds most of the text is taken for it.
+    no_article = not elements[0].has_article
+    half = elements[0].chars / 2 if no_article else inf
+    for element in elements[1:]:
+        beside = not element.in_article and not element.has_article and element.chars < half
+        element.gone = element.parent.gone or element.labelled and beside
+    blocks = [(element, text) for element, text in blocks if not element.gone]
+    own: dict[Element, int] = {}
+    for element, text in blocks:
+        own[element.container] = own.get(element.container, 0) + len(text)
+    half = sum(own.values()) / 2 if no_article else inf
+    return [
+        (None, None, text) if element.in_article or own[element.container] >= half
+        else (element.container.node, number_of(",".join(element.container.children)), text)
+        for element, text in blocks
+    ]
 
 
 def number_of(value: str) -> int:
     return xxhash.xxh64_intdigest(value) - (1 << 63)
 
 
-def page_number(blocks: list[tuple[str, str, str]]) -> int:
+def page_number(blocks: list[tuple[int | None, int | None, str]]) -> int:
     """Equal for pages whose blocks are."""
-    return number_of("\0".join(part for block in blocks for part in block))
+    return number_of("\0".join(f"{node}/{text}" for node, _, text in blocks))
+
+
+def blocks_of(page: Column) -> Column:
+    """The blocks of a page and their number, see :func:`read_blocks`."""
+
+    @F.pandas_udf(BLOCKS)
+    def run(pages: pd.Series) -> pd.DataFrame:
+        found = [read_blocks(page or "") for page in pages]
+        return pd.DataFrame({
+            "page": [page_number(blocks) for blocks in found],
+            "blocks": [[dict(zip(("node", "presentation", "text"), block)) for block in blocks] for blocks in found],
+        })
+
+    return run(page)
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
     """Per ``host`` and ``page``, the page's ``nodes`` that are of low importance.
 
     ``pages`` has host and html; ``page`` is its :func:`page_number`, and pages
-    without such nodes are left out. Nodes are judged among the pages of the
-    host and among all pages together, which serves hosts that show too little.
-    Hosts of fewer than ``LEAST_SEEN`` different pages are not judged.
+    without such nodes are left out. The rule is the same for sites of any size:
+    a text counts as shared if any other page shows it, of this host or another.
     """
-
-    features = ["node", "presentation", "content"]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [read_blocks(page or "") for page in batch["html"]]
-            yield pd.DataFrame({
-                "host": batch["host"], "page": [page_number(blocks) for blocks in found],
-                "blocks": [[dict(zip(features, map(number_of, block))) for block in blocks] for blocks in found],
-            })
-
-    def entropy(feature: str) -> DataFrame:
-        """From 0, always the same, to 1, never twice the same."""
-        counts = seen.groupBy("host", "node", feature).agg(F.count("*").alias("n"))
-        total = F.sum("n")
-        return counts.groupBy("host", "node").agg(
-            total.alias(f"{feature}_seen"),
-            (F.log(total) - F.sum(F.col("n") * F.log("n")) / total).alias("spread"),
-        ).select(
-            "host", "node", f"{feature}_seen",
-            F.coalesce(F.try_divide("spread", F.log(f"{feature}_seen")), F.lit(1.0)).alias(f"{feature}_entropy"),
-        )
-
-    of_hosts = keep(pages.mapInPandas(run, PAGES).dropDuplicates(["host", "page"]), "site-pages")
-    everywhere = of_hosts.dropDuplicates(["page"]).withColumn("host", F.lit(""))
-    judged = of_hosts.where("host <> ''").unionByName(everywhere)
-    seen = judged.select("host", F.inline("blocks"))
-    sizes = judged.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_SEEN)
-    low = keep(
-        entropy("presentation").join(entropy("content"), ["host", "node"]).join(sizes, "host")
-        .where(F.col("content_seen") >= LEAST_SEEN)
-        .where(F.greatest("presentation_entropy", "content_entropy") < LEAST_IMPORTANCE)
-        .select("host", "node"), "site-furniture",
-    )
+    found = pages.select("host", blocks_of(F.col("html")).alias("found"))
+    judged = F.filter("found.blocks", lambda b: b["node"].isNotNull())
+    numbers = F.transform(judged, lambda b: F.struct(
+        b["node"].alias("node"), b["presentation"].alias("presentation"),
+        F.xxhash64(b["text"]).alias("content"), F.char_length(b["text"]).alias("chars")))
+    of_hosts = keep(found.select("host", "found.page", numbers.alias("blocks")).dropDuplicates(["host", "page"]), "site-pages")
+    blocks = of_hosts.select("host", "page", F.inline("blocks"))
+
+    # A text's pages: none of its entropy is information if there is only one.
+    shared = blocks.groupBy("content").agg(F.min("page").alias("first"), F.max("page").alias("last"))
+    shared = shared.where("first < last").select("content", F.lit(True).alias("shared"))
+    contents = blocks.join(shared, "content", "left").groupBy("host", "node").agg(
+        F.coalesce(F.sum(F.when(F.col("shared").isNull(), F.col("chars"))) / F.sum("chars"), F.lit(0.0)).alias("content"))
+
+    # From 0, always the same children, to 1, never twice the same.
+    counts = blocks.groupBy("host", "node", "presentation").agg(F.count_distinct("page").alias("n"))
+    total = F.sum("n")
+    spread = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
+    presentations = counts.groupBy("host", "node").agg(F.coalesce(F.try_divide(spread, F.log(total)), F.lit(0.0)).alias("presentation"))
+
+    low = contents.join(presentations, ["host", "node"]).where((F.col("content") + F.col("presentation")) / 2 < LEAST_IMPORTANCE / 2)
     # Each page gets its own nodes only, so a host may have any number of them.
-    on_pages = of_hosts.select("host", "page", F.explode(F.array_distinct("blocks.node")).alias("node"))
-    found = on_pages.join(low, ["host", "node"]).unionByName(on_pages.join(low.where("host = ''").select("node"), "node"))
-    return found.groupBy("host", "page").agg(F.collect_set("node").alias("nodes"))
+    nodes = blocks.select("host", "page", "node").distinct().join(keep(low.select("host", "node"), "site-furniture"), ["host", "node"])
+    return nodes.groupBy("host", "page").agg(F.collect_set("node").alias("nodes"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -226,15 +265,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     hosted = pages.select(*others, host.alias("site_host"))
     low = keep(unimportant_nodes(hosted.select(F.col("site_host").alias("host"), "html")), "page-furniture")
 
-    @F.pandas_udf("page long, blocks array<struct<node: long, text: string>>")
-    def run(pages: pd.Series) -> pd.DataFrame:
-        found = [read_blocks(page or "") for page in pages]
-        return pd.DataFrame({
-            "page": [page_number(blocks) for blocks in found],
-            "blocks": [[{"node": number_of(chain), "text": text} for chain, _, text in blocks] for blocks in found],
-        })
-
-    read = hosted.withColumn("site_blocks", run("html")).withColumns(
+    read = hosted.withColumn("site_blocks", blocks_of(F.col("html"))).withColumns(
         {"site_page": F.col("site_blocks.page"), "site_blocks": F.col("site_blocks.blocks")})
     of_page = low.select(F.col("host").alias("site_host"), F.col("page").alias("site_page"), F.col("nodes").alias("site_nodes"))
     left = F.filter("site_blocks", lambda b: ~F.coalesce(F.array_contains("site_nodes", b["node"]), F.lit(False)))

@@ -25,6 +25,8 @@ from gondola.session import keep
 
 SEQUENCE = 2048
 SEPARATOR = 0
+# Pieces of one length that are placed together.
+SLAB = 1 << 16
 END_OF_TEXT = "<|endoftext|>"
 # The split of the public 50k byte-level vocabulary, with possessive runs so
 # that very long runs of one kind of character need no backtracking.
@@ -65,7 +67,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE) -> Da
     """Tokenise whole texts, close each with the separator, cut the long ones.
 
     One row per piece with its place in the document and a checksum of its
-    ids. Only documents longer than a sequence are cut. A null text is empty
+    ids. Only documents longer than a sequence are cut, into full pieces and a
+    first one that may be shorter. A null text is empty
     and gives one piece that holds the separator alone.
     """
 
@@ -76,9 +79,11 @@ def cut_pieces(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE) -> Da
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.append(token_ids(encoding, text or ""), SEPARATOR)
                 ids = ids.astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), sequence)):
-                    part = ids[start:start + sequence]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
+                # Full pieces from the end: only the first may be shorter.
+                ends = range(len(ids) % sequence or sequence, len(ids) + 1, sequence)
+                for piece, end in enumerate(ends):
+                    part = ids[max(0, end - sequence):end] if piece else ids[:end]
+                    rows.append((doc_id, piece, end - len(part), len(part), zlib.crc32(part.tobytes())))
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.astype({"doc_id": "Int64"})
 
@@ -138,12 +143,16 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    # At most one row per pair of lengths, whatever the number of pieces.
-    runs = F.broadcast(spark.createDataFrame(plan_runs(counts, sequence), RUNS))
+    # At most one row per pair of lengths, whatever the number of pieces. Runs are
+    # cut where slabs of ranks end, so that pieces of a frequent length meet only
+    # the runs of their slab, in whatever way Spark joins them.
+    slabs = F.sequence(F.floor(F.col("first_rank") / SLAB), F.floor(F.col("last_rank") / SLAB))
+    runs = spark.createDataFrame(plan_runs(counts, sequence), RUNS).withColumn("slab", F.explode(slabs))
     ranked = number_within(pieces, ["length"], ["doc_id", "piece"], "length_rank").alias("p")
     step = F.col("length_rank") - F.col("first_rank")
     return (
         ranked.join(runs.alias("r"), (F.col("p.length") == F.col("r.length"))
+                    & (F.floor(F.col("length_rank") / SLAB) == F.col("slab"))
                     & F.col("length_rank").between(F.col("first_rank"), F.col("last_rank")))
         .select(
             *(F.col(f"p.{c}") for c in pieces.columns),

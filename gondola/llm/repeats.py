@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gondola.llm.bloom import possible_hits
 from gondola.session import keep
 
 LENGTH = 100
@@ -241,7 +242,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
                        F.hash(text).alias("version"), text.alias("text"))
     found = repeated_runs(rows.where(F.octet_length("text") >= LENGTH))
-    found = found.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    found = keep(found.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "n")).alias("runs")), "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,6 +261,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             if out:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = rows.join(found, ["doc", "version"], "left").select("doc_id", "text", "runs")
+    # Texts without repeats are not shuffled to learn that.
+    key = F.xxhash64("doc", "version").alias("key")
+    rows, keys = rows.select("*", key), found.select(key)
+    joined = possible_hits(rows, keys).join(found, ["doc", "version"], "left").select("doc_id", "text", "runs")
+    others = possible_hits(rows, keys, others=True).select("doc_id", "text", F.lit(None).cast("array<struct<start: bigint, n: int>>").alias("runs"))
+    joined = joined.unionByName(others)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return joined.mapInArrow(cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -28,26 +28,21 @@ ANCHOR = " (?:{})(?= )".format("|".join(
     f"{first}(?:{'|'.join(a[1:] for a in ANCHORS if a[0] == first)})" for first in sorted({a[0] for a in ANCHORS})
 ))
 # Lists and tables have no common words: there one word in so many, chosen by
-# its hash, begins a chain as well. In texts of fewer words every word does, and
-# in those that would have no chain otherwise.
-ONE_IN = 8
-SHORT_TEXT = 32
-# Documents whose ids share a block of this many are ordered together.
-ID_BLOCK = 1024
+# its hash, begins a chain as well. Texts that have no chain otherwise begin one
+# at every word.
+ONE_IN = 4
+# About so many documents are ordered together.
+BLOCK_DOCS = 1024
 
 
 def add_signatures(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the sorted distinct 32-bit signatures of column ``text``.
 
-    Where every word begins a chain, ``<name>_sparse`` holds the signatures that
-    the text would have as a longer one, for comparison with those; elsewhere it
-    is null.
-
     A text without words, or of one word, gives the checksum of the whole text,
     so every text has a fingerprint and equal texts have equal ones. Each step
     is a column of its own, so that Spark computes it once.
     """
-    units, sparse = f"{name}_units", f"{name}_sparse"
+    units = f"{name}_units"
     words = F.concat(F.lit(" "), F.ltrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", " ")))
     # "Out of the old house" becomes "out", "of_ the_ old", "house".
     joined = F.split(F.trim(F.regexp_replace(words, ANCHOR, "$0_")), " (?<!_ )")
@@ -60,14 +55,10 @@ def add_signatures(docs: DataFrame, text: str, name: str) -> DataFrame:
         return F.sort_array(F.array_distinct(found))
 
     some = chains(lambda unit: F.contains(unit, F.lit("_")) | (F.pmod(F.hash(unit), F.lit(ONE_IN)) == 0))
-    dense = (F.size(units) < SHORT_TEXT) | (F.size(sparse) == 0)
     return (
-        docs.withColumn(units, joined).withColumn(sparse, some)
-        .withColumn(name, F.when(dense, chains(lambda unit: F.lit(True))).otherwise(F.col(sparse)))
-        .withColumns({
-            name: F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(F.hash(text))),
-            sparse: F.when(dense, F.col(sparse)),
-        })
+        docs.withColumn(units, joined).withColumn(name, some)
+        .withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(chains(lambda unit: F.lit(True))))
+        .withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(F.hash(text))))
         .drop(units)
     )
 
@@ -82,17 +73,6 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     return F.when(small < least * large, 0.0).otherwise(common / (small + large - common))
 
 
-def likeness_of(a: str, b: str) -> Column:
-    """Likeness of two texts by their signature columns, both of one kind.
-
-    A short text is compared with a long one by its sparse signatures.
-    """
-    a_sparse, b_sparse = F.col(f"{a}_sparse"), F.col(f"{b}_sparse")
-    both = a_sparse.isNotNull() & b_sparse.isNotNull()
-    return likeness(F.when(both, F.col(a)).otherwise(F.coalesce(a_sparse, a)),
-                    F.when(both, F.col(b)).otherwise(F.coalesce(b_sparse, b)))
-
-
 def length_class(found: Column, least: float) -> Column:
     """Partition by set size: sets at least ``least`` alike are in one or neighbouring classes."""
     return F.floor(F.log(F.size(found).cast("double")) / F.log(F.lit(1 / least))).cast("int")
@@ -114,8 +94,11 @@ def add_next(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 62))).alias("id"), "doc_id",
                        F.coalesce("text", F.lit("")).alias("text"))
-    block = F.floor(F.col("id") / ID_BLOCK)
-    # One narrow row per block of ids.
+    # Blocks of ids as wide as BLOCK_DOCS evenly spread documents take.
+    ids = docs.where("doc_id IS NOT NULL").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).first()
+    width = max(1.0, (float(ids["high"] or 0) - float(ids["low"] or 0)) / max(1, ids["n"]) * BLOCK_DOCS)
+    block = F.floor(F.col("id") / F.lit(width))
+    # One narrow row per block.
     all_blocks = Window.orderBy("block")
     firsts = docs.groupBy(block.alias("block")).agg(F.min("id").alias("first_id"))
     first_of_all = F.first("first_id").over(all_blocks)
@@ -125,8 +108,7 @@ def add_next(docs: DataFrame) -> DataFrame:
     in_block = Window.partitionBy("block").orderBy("handed", "id", "text")
     seen = add_signatures(own.unionByName(lent), "text", "found")
     return (
-        seen.withColumns({"next_text": F.lead("text").over(in_block), "next_found": F.lead("found").over(in_block),
-                           "next_found_sparse": F.lead("found_sparse").over(in_block)})
+        seen.withColumns({"next_text": F.lead("text").over(in_block), "next_found": F.lead("found").over(in_block)})
         .where(~F.col("handed")).drop("block", "handed", "id")
     )
 
@@ -146,7 +128,7 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
         F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("found")).alias("fingerprint"),
         as_text(F.col("edited_found")).alias("edited_fingerprint"),
-        likeness_of("found", "edited_found").alias("near_edited"),
-        likeness_of("found", "next_found").alias("near_next"),
+        likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
+        likeness(F.col("found"), F.col("next_found")).alias("near_next"),
         length_class(F.col("found"), 0.8).alias("length_class"),
     )

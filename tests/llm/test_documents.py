@@ -23,8 +23,8 @@ def test_signatures_follow_common_words(spark):
         "out  of the OLD, house! ran one cat with the dog barking",
         "!!", "??",
     ])
-    # Both have "out (of the) old", "of the old house" and "with the dog barking".
-    assert len(found[0]) == len(found[1]) == 7 and len(set(found[0]) & set(found[1])) == 3
+    # Both have "of the old house" and "with the dog barking".
+    assert len(set(found[0]) & set(found[1])) == 2
     assert found[2] != found[3] and len(found[2]) == 1
 
 
@@ -46,6 +46,21 @@ def test_short_lists_are_like_slightly_longer_ones(spark):
     assert sum(alike) / len(alike) > 0.8
 
 
+def test_likeness_follows_from_the_fingerprints(spark):
+    draw = random.Random(7)
+    words = ["the", "of", "and", *(f"word{i}" for i in range(30))]
+    texts = [" ".join(draw.choices(words, k=k)) for k in range(60)]
+    rows = spots.compare_neighbours(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+
+    def alike(a, b):
+        a, b = ({f[i:i + 8] for i in range(0, len(f), 8)} for f in (a, b))
+        return pytest.approx(len(a & b) / len(a | b))
+
+    for row, after in zip(rows, [*rows[1:], rows[0]]):
+        assert row["near_next"] == alike(row["fingerprint"], after["fingerprint"])
+        assert row["near_edited"] == alike(row["fingerprint"], row["edited_fingerprint"])
+
+
 def test_next_document_and_edited_text(spark):
     rows = [(5, "abcdefgh"), (2000, "the cat sat on the mat"), (2000, "zz"), (9000, None), (None, "nul"), *((i, t) for i, t in enumerate(ODD_TEXTS, 9001))]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("found", F.lit(1))

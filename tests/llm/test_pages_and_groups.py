@@ -66,6 +66,32 @@ def test_notices_on_few_pages_of_a_large_site_go(spark):
     assert {r["text"] for r in main_text.main_text(pages).collect()} == {f"Title n{n} First n{n}" for n in range(400)}
 
 
+def main_texts(spark, pages):
+    rows = [(i, url, page) for i, (url, page) in enumerate(pages)]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><body><article><h1>Title {n}</h1><p>Text {n}</article>",
+    "<head><title>T</title><p>Title {n}<p>Text {n}",
+    '<div class="content has-sidebar"><article><h1>Title {n}</h1><p>Text {n}</article></div>',
+    '<div class="content has-sidebar"><h1>Title {n}</h1><p>Text {n}</div><div class="sidebar">Old {n}</div>',
+    '<article><h1 class="entry-header">Title {n}</h1><p>Text <span class="search-term">{n}</span></article>',
+    "<div>Call us</div><main><h1>Title {n}</h1><p>Text {n}</p></main>",
+])
+def test_names_of_elements_never_cost_the_article(spark, page):
+    pages = [(f"http://a{n % 2}.example.com", page.replace("{n}", f"n{n}")) for n in range(3)]
+    assert main_texts(spark, pages) == [f"Title n{n} Text n{n}" for n in range(3)]
+
+
+@pytest.mark.parametrize("size", [2, 9, 12])
+def test_sites_of_any_size_follow_one_rule(spark, size):
+    page = "<div>Our shop is closed</div><div><h2>Summary</h2><p>Story of {n}, told at length</p></div>"
+    pages = [("http://a.example.com", page.replace("{n}", f"n{n}")) for n in range(size)]
+    assert main_texts(spark, pages) == [f"Summary Story of n{n}, told at length" for n in range(size)]
+
+
 def shingle_sets(texts):
     hashes = similar_texts.WordHashes()
     return [set(similar_texts.shingles(t or "", hashes).tolist()) for t in texts]

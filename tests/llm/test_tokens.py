@@ -63,8 +63,9 @@ def test_packed_pieces_hold_every_id_without_gaps(spark):
     wanted = []
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
-        wanted += [(doc_id, n, at, len(p := ids[at:at + 64]), zlib.crc32(array("I", p).tobytes()))
-                   for n, at in enumerate(range(0, len(ids), 64))]
+        cuts = [0, *range(len(ids) % 64 or 64, len(ids) + 1, 64)]  # only the first piece may be shorter
+        wanted += [(doc_id, n, at, end - at, zlib.crc32(array("I", ids[at:end]).tobytes()))
+                   for n, (at, end) in enumerate(zip(cuts, cuts[1:]))]
     key = lambda r: tuple(-1 if v is None else v for v in r)
     assert sorted((tuple(p)[:5] for p in pieces), key=key) == sorted(wanted, key=key)
     sequences = {}
