@@ -172,10 +172,17 @@ def settle(runs: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     place = F.struct("doc", "version", "start")
     firsts = keep(runs.groupBy("core", "whole").agg(F.min(place).alias("first"), F.count("*").alias("copies")), f"{label}-firsts")
     copied = firsts.where("copies > 1").select("core", "whole", "first")
-    repeated = runs.join(copied, ["core", "whole"]).where(place > F.col("first")).select("doc", "version", "start", "n")
+    repeated = matching(runs, copied, ["core", "whole"]).join(copied, ["core", "whole"]).where(place > F.col("first"))
     shared = firsts.groupBy("core").agg(F.count("*").alias("texts")).where("texts > 1").select("core")
-    unclear = firsts.join(shared, "core", "left_semi").select("core", "whole", "first.*")
-    return repeated, unclear
+    shared = keep(shared, f"{label}-shared")
+    unclear = matching(firsts, shared, ["core"]).join(shared, "core", "left_semi").select("core", "whole", "first.*")
+    return repeated.select("doc", "version", "start", "n"), unclear
+
+
+def matching(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
+    """The rows that may have a partner, so that the rest need no shuffle."""
+    key = F.xxhash64(*on).alias("key")
+    return possible_hits(rows.select("*", key), others.select(key)).drop("key")
 
 
 def ranked(slice_: Column, offset: Column, length: Column) -> Column:
@@ -222,7 +229,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     edges = keep(slices.join(unclear.select("doc", "version", "start"), ["doc", "version", "start"], "left_semi"), "edges")
     blocks = keep(cut_blocks(edges), "blocks")
     of_blocks, unclear = settle(blocks, "blocks")
-    unclear = blocks.join(unclear.select("doc", "version", "start"), ["doc", "version", "start"], "left_semi")
+    at = ["doc", "version", "start"]
+    unclear = keep(unclear.select(at), "unclear-blocks")
+    unclear = matching(blocks, unclear, at).join(unclear, at, "left_semi")
     of_strings, _ = settle(keep(cut_strings(edges, unclear), "strings"), "strings")
     return repeated.unionByName(of_blocks).unionByName(of_strings)
 
