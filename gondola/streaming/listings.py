@@ -4,79 +4,30 @@ Each job reads a directory of files as they arrive, keeps its progress in a
 checkpoint below the shared checkpoint folder, and writes idempotently, so a
 restarted query neither loses nor repeats output:
 
-* :func:`merge_offer_stream` folds offer files into the listing state with
-  ``foreachBatch``; micro-batch ``n`` reads the snapshot of batch ``n - 1``
-  and writes a new snapshot under a path derived from ``n``, so replaying a
-  batch rewrites the same content.
-* :func:`changed_price_stream` keeps the last published price per
-  (product, market) as keyed state with ``applyInPandasWithState``.
+* :func:`merge_offer_stream` folds offer files into the listing state. A
+  micro-batch rewrites only the buckets of the state that its offers touch.
+* :func:`changed_price_stream` keeps the last price per (product, market) in
+  such buckets, too, and emits a fact for every change.
 * :func:`daily_price_stream` is a watermarked one-day tumbling window with one
   day of allowed lateness; append mode emits closed days only.
 """
 
 from __future__ import annotations
 
-import sys
-import uuid
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gondola import schemas
 from gondola.operators import history
 from gondola.operators.catalog import publishable
 from gondola.operators.dimensions import with_market_id
+from gondola.operators.ordering import with_previous
 from gondola.operators.prices import latest_prices
 from gondola.session import shared_dir
+from gondola.streaming.buckets import BucketedTable, committed_attempts, new_attempt
 
-
-# Functions of this module run inside Python workers; pickle them by value
-# so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def committed_snapshot(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """The committed snapshot written by micro-batch ``batch_id``, if any."""
-    fs, base = _fs(spark, f"{root}/batch={batch_id:010d}")
-    if not fs.exists(base):
-        return None
-    attempts = sorted(
-        s.getPath().toString() for s in fs.listStatus(base)
-        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    )
-    return attempts[0] if attempts else None
-
-
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """The snapshot of the highest committed micro-batch below ``root``."""
-    fs, base = _fs(spark, root)
-    if not fs.exists(base):
-        return None
-    ids = sorted(
-        (int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(base)
-         if s.getPath().getName().startswith("batch=")),
-        reverse=True,
-    )
-    for batch_id in ids:
-        snap = committed_snapshot(spark, root, batch_id)
-        if snap:
-            return snap
-    return None
-
-
-# Snapshots of the merge also keep the newest offer's place in the log.
+# The state of the merge also keeps the newest offer's place in the log.
 MERGE_STATE = StructType([*schemas.LISTING_STATE.fields, StructField("last_seq", LongType())])
 
 
@@ -87,34 +38,32 @@ def merge_offer_stream(
     state_root: str,
     checkpoint: str | None = None,
     files_per_batch: int = 1,
-) -> str:
-    """Fold offer files into the listing state; returns the final snapshot path.
+    buckets: int = 64,
+) -> DataFrame:
+    """Fold offer files into the listing state; returns the state after them.
 
-    Runs until the files present at start are processed
-    (``availableNow``). Each micro-batch writes a new snapshot attempt
-    directory; only attempts with a success marker are ever read.
+    Runs until the files present at start are processed (``availableNow``). The
+    first run copies ``initial_state`` into ``buckets`` buckets below
+    ``state_root``; later runs must name the same number.
     """
     checkpoint = checkpoint or f"{shared_dir(spark)}/merge-offers-checkpoint"
+
+    def state_table(session: SparkSession) -> BucketedTable:
+        return BucketedTable(session, state_root, MERGE_STATE, history.LISTING_KEY, buckets)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        table = state_table(batch.sparkSession)
+        if not table.has(batch_id):
+            offers = history.priced_offers(batch)
+            state = table.read_beside(offers, batch_id)
+            table.commit(batch_id, history.merge_listings(state, offers, keep_seq=True))
+
+    state_table(spark).start(spark.read.schema(MERGE_STATE).parquet(initial_state))
     stream = (
         spark.readStream.schema(schemas.OFFER_LOG)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(offers_dir)
     )
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if committed_snapshot(session, state_root, batch_id):
-            return
-        if batch_id == 0:
-            state = session.read.schema(schemas.LISTING_STATE).parquet(initial_state)
-        elif previous := committed_snapshot(session, state_root, batch_id - 1):
-            state = session.read.schema(MERGE_STATE).parquet(previous)
-        else:
-            raise FileNotFoundError(f"no snapshot of micro-batch {batch_id - 1} below {state_root}")
-        merged = history.merge_listings(state, batch, keep_seq=True)
-        target = f"{state_root}/batch={batch_id:010d}/attempt={uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(target)
-
     query = (
         stream.writeStream.foreachBatch(fold)
         .option("checkpointLocation", checkpoint)
@@ -122,38 +71,32 @@ def merge_offer_stream(
         .start()
     )
     query.awaitTermination()
-    return latest_snapshot(spark, state_root) or initial_state
+    return state_table(spark).read()
 
 
-CHANGE_OUTPUT = "product_id string, market_id int, price decimal(12,2), collected_at timestamp"
-CHANGE_STATE = "price string, collected_at timestamp"
+PRICE_KEY = ["product_id", "market_id"]
+LAST_PRICE = StructType([schemas.PRICE_FACTS[c] for c in [*PRICE_KEY, "price", "collected_at"]])
+
+
+def price_moves(rows: DataFrame, last: DataFrame) -> DataFrame:
+    """The rows that are newer than their key's last price and change it.
+
+    ``rows`` has one price per (product, market) and time, ``last`` one per
+    (product, market). A key without a last price begins with a change.
+    """
+    known = last.select(*PRICE_KEY, F.col("price").alias("last_price"), F.col("collected_at").alias("last_time"))
+    seen = with_previous(rows, PRICE_KEY, ["collected_at"], ["price", "collected_at"], per_key=known)
+    newer = F.col("last_time").isNull() | (F.col("collected_at") > F.col("last_time"))
+    follows_last = F.col("is_first") | (F.col("prev_collected_at") <= F.col("last_time"))
+    before = F.when(follows_last, F.col("last_price")).otherwise(F.col("prev_price"))
+    return seen.where(newer & ~F.col("price").eqNullSafe(before)).select(*rows.columns)
 
 
-def _emit_changes(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per (product, market): facts for rows newer than the state that move the price."""
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(["collected_at", "source_id"], kind="mergesort")
-    if state.exists:
-        last_price, last_time = state.get
-        last_price = Decimal(last_price)
-    else:
-        seeded = rows.dropna(subset=["seed_time"])
-        if len(seeded):
-            last_price, last_time = seeded["seed_price"].iloc[0], seeded["seed_time"].iloc[0]
-        else:
-            last_price, last_time = None, None
-    out = []
-    for price, when in zip(rows["price"], rows["collected_at"]):
-        if last_time is not None and when <= last_time:
-            continue
-        if last_price is None or price != last_price:
-            out.append((key[0], key[1], price, when))
-        last_price, last_time = price, when
-    if last_time is not None:
-        state.update((str(last_price), pd.Timestamp(last_time).to_pydatetime()))
-    yield pd.DataFrame(out, columns=["product_id", "market_id", "price", "collected_at"])
+def newest_prices(rows: DataFrame, last: DataFrame) -> DataFrame:
+    """The last price per (product, market) after ``rows``; at equal times the known one stays."""
+    both = last.withColumn("known", F.lit(True)).unionByName(rows.withColumn("known", F.lit(False)))
+    newest = F.max_by(F.struct("price", "collected_at"), F.struct("collected_at", "known"))
+    return both.groupBy(*PRICE_KEY).agg(newest.alias("newest")).select(*PRICE_KEY, "newest.*")
 
 
 def changed_price_stream(
@@ -165,15 +108,34 @@ def changed_price_stream(
     checkpoint: str | None = None,
     as_of=None,
     files_per_batch: int = 1,
+    buckets: int = 64,
 ) -> DataFrame:
     """Emit a fact whenever a product's price in a market changes.
 
-    Listing files are read as a stream; the last price of each
-    (product, market) is keyed state, seeded from the latest published fact
-    through a stream-static join. Output goes to a Parquet sink whose commit
-    log makes each micro-batch's output exactly-once.
+    Listing files are read as a stream. The last price of each (product,
+    market) is kept in buckets below ``output``, beginning with the latest
+    published facts. Of listings with the same product, market and time, the
+    smallest ``source_id`` counts. The rows of one product are compared in
+    pieces of a minute, so their number doesn't matter. Returns all facts
+    emitted so far, each once however often a batch was tried.
     """
     checkpoint = checkpoint or f"{shared_dir(spark)}/changed-prices-checkpoint"
+
+    def last_prices(session: SparkSession) -> BucketedTable:
+        return BucketedTable(session, f"{output}/last_prices", LAST_PRICE, PRICE_KEY, buckets)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        table = last_prices(batch.sparkSession)
+        if table.has(batch_id):
+            return
+        first = F.min_by("price", F.struct("source_id", "price")).alias("price")
+        rows = batch.groupBy(*PRICE_KEY, "collected_at").agg(first).select(*LAST_PRICE.names).persist()
+        last = table.read_beside(rows, batch_id)
+        price_moves(rows, last).write.parquet(new_attempt(f"{output}/changes", batch_id))
+        table.commit(batch_id, newest_prices(rows, last))
+        rows.unpersist()
+
+    last_prices(spark).start(latest_prices(facts).select(*LAST_PRICE.names))
     stream = (
         spark.readStream.schema(schemas.LISTING_STATE)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -184,24 +146,15 @@ def changed_price_stream(
         "product_id", F.col("market_id").cast("int").alias("market_id"), "source_id",
         F.col("sync_price").alias("price"), F.col("sync_time").alias("collected_at"),
     )
-    seeds = latest_prices(facts).select(
-        "product_id", "market_id",
-        F.col("price").alias("seed_price"), F.col("collected_at").alias("seed_time"),
-    )
-    rows = rows.join(seeds, ["product_id", "market_id"], "left")
-    changes = rows.groupBy("product_id", "market_id").applyInPandasWithState(
-        _emit_changes, CHANGE_OUTPUT, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
     query = (
-        changes.writeStream.format("parquet")
-        .option("path", output)
+        rows.writeStream.foreachBatch(fold)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(CHANGE_OUTPUT).parquet(output)
+    changes = list(committed_attempts(spark, f"{output}/changes").values())
+    return spark.read.schema(LAST_PRICE).parquet(*changes) if changes else spark.createDataFrame([], LAST_PRICE)
 
 
 def daily_price_stream(
