@@ -35,6 +35,7 @@ PLACES = LENGTH - PLACE + 1
 BLOCK = 8
 # Strings ranked at a time, so that memory does not grow with a text.
 CHUNK = 1 << 20
+TILE = 1 << 14
 # Bits of the fixed table (8 MB) that tells most unique ranks apart.
 FILTER_WORDS = 1 << 20
 
@@ -53,8 +54,8 @@ def pair_ranks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def doubled_ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks of all strings of 32 and of 64 bytes."""
+def doubled_ranks(data: np.ndarray) -> np.ndarray:
+    """Ranks of all strings of PLACE bytes."""
     ranks = data.astype(np.uint64)
     ranks += np.uint64(1)
     ranks *= MIX
@@ -62,7 +63,7 @@ def doubled_ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while offset < PLACE:
         ranks = pair_ranks(ranks[:-offset], ranks[offset:])
         offset *= 2
-    return ranks, pair_ranks(ranks[:-PLACE], ranks[PLACE:])
+    return ranks
 
 
 def smallest_within(ranks: np.ndarray) -> np.ndarray:
@@ -75,6 +76,20 @@ def smallest_within(ranks: np.ndarray) -> np.ndarray:
     return np.minimum(ranks[:-rest], ranks[rest:]) if rest else ranks
 
 
+def rank_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of all strings of PLACE bytes, and the smallest within each of LENGTH bytes.
+
+    They are computed in tiles that fit a processor's cache.
+    """
+    ranks = np.empty(len(data) - PLACE + 1, np.uint64)
+    smallest = np.empty(len(data) - LENGTH + 1, np.uint64)
+    for low in range(0, len(smallest), TILE):
+        tile = doubled_ranks(data[low:low + TILE + LENGTH - 1])
+        ranks[low:low + len(tile)] = tile
+        smallest[low:low + TILE] = smallest_within(tile)
+    return ranks, smallest
+
+
 def find_runs(data: np.ndarray, whole_texts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of strings that share the place of their smallest rank.
 
@@ -83,8 +98,7 @@ def find_runs(data: np.ndarray, whole_texts: np.ndarray) -> tuple[np.ndarray, ..
     strings, rank at the place, rank of the run's whole text, and how far the
     place lies behind the start.
     """
-    ranks, longer = doubled_ranks(data)
-    smallest = smallest_within(ranks)
+    ranks, smallest = rank_places(data)
     begins = np.ones(len(smallest), dtype=bool)
     # A new place: a smaller rank came in, or the old place fell out.
     begins[1:] = (smallest[1:] != smallest[:-1]) | (ranks[:len(smallest) - 1] == smallest[:-1])
@@ -98,10 +112,19 @@ def find_runs(data: np.ndarray, whole_texts: np.ndarray) -> tuple[np.ndarray, ..
     core = smallest[starts]
     # 64 bytes from the start, the middle and the end cover up to 192 bytes.
     last = n + LENGTH - 1 - 2 * PLACE
-    whole = pair_ranks(pair_ranks(longer[starts], longer[starts + last]), longer[starts + last // 2] + n.astype(np.uint64))
+    first, middle, end = (pair_ranks(ranks[at], ranks[at + PLACE]) for at in (starts, starts + last // 2, starts + last))
+    whole = pair_ranks(pair_ranks(first, end), middle + n.astype(np.uint64))
     return starts, n, core, whole, ranks
 
 
+def inside_texts(offsets: np.ndarray, n: int) -> np.ndarray:
+    """Which of the first ``n`` strings of LENGTH bytes end in the text they start in."""
+    inside = np.ones(n, dtype=bool)
+    for end in offsets[(offsets > 0) & (offsets < n + LENGTH)]:
+        inside[max(0, end - LENGTH + 1):end] = False
+    return inside
+
+
 def leads(starts: np.ndarray, core: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """How far behind its start each run has its place."""
     steps = np.arange(PLACES)
@@ -125,13 +148,11 @@ def runs_of(docs: DataFrame, known: np.ndarray | None = None, by: str = "core",
             doc, version = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "version"))
             for low in range(int(offsets[0]), len(data) - LENGTH + 1, CHUNK):
                 part = data[low:low + CHUNK + LENGTH - 1]
-                at = np.arange(low, low + len(part) - LENGTH + 1)
-                owner = np.searchsorted(offsets, at, side="right") - 1
-                starts, n, core, whole, ranks = find_runs(part, at + LENGTH <= offsets[owner + 1])
+                starts, n, core, whole, ranks = find_runs(part, inside_texts(offsets - low, len(part) - LENGTH + 1))
                 if known is not None:
                     listed = may_hold(known, core if by == "core" else whole)
                     starts, n, core, whole = starts[listed], n[listed], core[listed], whole[listed]
-                owner = owner[starts]
+                owner = np.searchsorted(offsets, low + starts, side="right") - 1
                 columns = [core.view(np.int64), whole.view(np.int64), doc[owner], version[owner],
                            low + starts - offsets[owner], n.astype(np.int32)]
                 names = ["core", "whole", "doc", "version", "start", "n"]
@@ -226,6 +247,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     unclear = keep(unclear, "unclear-runs")
 
     slices = runs_of(docs, listed_ranks(unclear.select(F.col("whole").alias("rank"))), "whole", slices=True)
+    slices = matching(slices, unclear, ["doc", "version", "start"])
     edges = keep(slices.join(unclear.select("doc", "version", "start"), ["doc", "version", "start"], "left_semi"), "edges")
     blocks = keep(cut_blocks(edges), "blocks")
     of_blocks, unclear = settle(blocks, "blocks")
