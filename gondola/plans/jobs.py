@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gondola import session as S
 from gondola.functions import rules, text
-from gondola.operators import families, predict, semantic
+from gondola.operators import baskets, collection, families, forecast, leaders, predict, renames, semantic
 from gondola.operators import listings as LR
 from gondola.operators import catalog as C
 from gondola.operators import dimensions as D
@@ -520,3 +520,27 @@ def predict_categories(spark, base):
 
 def semantic_equivalents(spark, base):
     return semantic.semantic_equivalents(_t(spark, base, "product_catalog"))
+
+
+# ------------------------------------------------------------ runs, baskets and names
+
+
+def collection_shortfalls(spark, base):
+    return collection.collection_shortfalls(_t(spark, base, "offer_log"))
+
+
+def basket_cost(spark, base, size: int = baskets.BASKET_SIZE):
+    return baskets.basket_cost(_t(spark, base, "offer_log"), _t(spark, base, "market_names"), size)
+
+
+def price_leaders(spark, base):
+    return leaders.price_leaders(_t(spark, base, "price_facts"), product_families(spark, base), _t(spark, base, "market_names"))
+
+
+def renamed_products(spark, base):
+    return renames.renamed_products(
+        _t(spark, base, "product_catalog"), _t(spark, base, "listing_state"), _t(spark, base, "offer_log"))
+
+
+def forecast_prices(spark, base):
+    return forecast.forecast_prices(_t(spark, base, "offer_log"))
