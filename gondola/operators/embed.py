@@ -1,20 +1,20 @@
 """Name embeddings with a caller-supplied sentence encoder.
 
-The encoder is built once per task by a factory (so a model is loaded once
-per executor task, not per row) and applied to Arrow batches through
-``mapInPandas``. Each text is encoded on its own, so a vector never depends
-on batching or on the other rows.
+The encoder is built by a factory where it runs, so a model is loaded once per
+task, not per row. An encoder that takes many texts at a time, as neural models
+do, is built once per Python worker and gets batches of a stated size.
 """
 
 from __future__ import annotations
 
 import hashlib
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DIMENSIONS = 384
 
 Encoder = Callable[[str], "np.ndarray"]
+# One vector per text, in their order.
+BatchEncoder = Callable[[Sequence[str]], "np.ndarray"]
 
 
 class HashingEncoder:
@@ -57,12 +59,16 @@ def embedding_texts(catalog: DataFrame) -> DataFrame:
 
 
 def embed_products(
-    catalog: DataFrame, encoder_factory: Callable[[], Encoder] = HashingEncoder
+    catalog: DataFrame,
+    encoder_factory: Callable[[], Encoder | BatchEncoder] = HashingEncoder,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """(product_id, embedding): new vectors for products lacking one.
 
     Products that already have an embedding keep it; only the others go
-    through Python.
+    through Python. With ``batch_size`` the factory builds a
+    :data:`BatchEncoder`, which is called with at most so many texts. A product
+    without a name has no vector.
     """
     pending = catalog.where(F.col("embedding").isNull()).select(
         "product_id", text.embedding_text(F.col("name")).alias("text")
@@ -77,7 +83,13 @@ def embed_products(
             ]
             yield pd.DataFrame({"product_id": batch["product_id"], "embedding": vectors})
 
-    encoded = pending.mapInPandas(encode, "product_id string, embedding array<float>")
+    if batch_size is None:
+        encoded = pending.mapInPandas(encode, "product_id string, embedding array<float>")
+    else:
+        vector = predict_batch_udf(encoder_factory, return_type=schemas.EMBEDDING, batch_size=batch_size)
+        named = F.col("text").isNotNull()
+        encoded = pending.where(named).select("product_id", vector("text").alias("embedding")).unionByName(
+            pending.where(~named).select("product_id", F.lit(None).cast(schemas.EMBEDDING).alias("embedding")))
     kept = catalog.where(F.col("embedding").isNotNull()).select(
         "product_id", F.col("embedding").cast(schemas.EMBEDDING)
     )

@@ -220,6 +220,13 @@ def migration_candidates(listings: DataFrame, catalog: DataFrame, markets: DataF
     return cand.join(products_after_insert(listings, catalog), "name_key")
 
 
+def fresh_candidates(
+    listings: DataFrame, catalog: DataFrame, facts: DataFrame, markets: DataFrame
+) -> DataFrame:
+    """The migration's candidates that are not published yet, with the listings they come from."""
+    return migration_candidates(listings, catalog, markets).join(facts.select(*FACT_KEY), FACT_KEY, "left_anti")
+
+
 def migration_facts(
     listings: DataFrame, catalog: DataFrame, facts: DataFrame, markets: DataFrame
 ) -> DataFrame:

@@ -84,12 +84,15 @@ def unmapped_values(listings: DataFrame, catalog: DataFrame, markets: DataFrame)
 
 
 def sync_summary(
-    listings: DataFrame, facts: DataFrame, markets: DataFrame, market_key: str, as_of=None
+    listings: DataFrame, facts: DataFrame, markets: DataFrame, market_key: str, as_of=None,
+    added: DataFrame | None = None,
 ) -> DataFrame:
     """One row of sync outcome counts for a market key.
 
     The three counts are scalar subqueries of one plan, each a global
-    aggregate computed in parallel and combined on a single row.
+    aggregate computed in parallel and combined on a single row. A run hands
+    over the facts it stored as ``added``, which are counted instead of being
+    worked out again.
     """
     from gondola.operators.prices import market_changed_prices
 
@@ -97,9 +100,9 @@ def sync_summary(
     sliced = C.market_slice(listings, markets, market_key)
     counts = sliced.agg(F.count(F.lit(1)).alias("total"))
     kept = C.publishable(sliced, as_of).select(F.count(F.lit(1))).scalar()
-    inserted = market_changed_prices(listings, facts, markets, market_key, as_of).select(
-        F.count(F.lit(1))
-    ).scalar()
+    if added is None:
+        added = market_changed_prices(listings, facts, markets, market_key, as_of)
+    inserted = added.select(F.count(F.lit(1))).scalar()
     errors = F.col("total") - kept
     return counts.select(
         F.lit(market_key).alias("market_key"),
@@ -111,15 +114,16 @@ def sync_summary(
 
 
 def migration_summary(
-    listings: DataFrame, catalog: DataFrame, facts: DataFrame, markets: DataFrame
+    listings: DataFrame, catalog: DataFrame, facts: DataFrame, markets: DataFrame, fresh: DataFrame | None = None
 ) -> DataFrame:
     """One row of migration outcome counts.
 
     Names are joined to the catalogue once, which tells new products from
     present ones, and facts are counted before duplicates are dropped, so that
-    one pass gives both the facts and the listings behind them.
+    one pass gives both the facts and the listings behind them. A run hands over
+    its stored candidates as ``fresh``, so that they are not worked out again.
     """
-    from gondola.operators.prices import FACT_KEY, migration_candidates
+    from gondola.operators.prices import FACT_KEY, fresh_candidates
 
     keyed = listings.withColumn("name_key", C.name_key(listings))
     totals = keyed.agg(
@@ -131,7 +135,8 @@ def migration_summary(
     named = names.agg(
         F.struct(F.count("present").alias("existing"), F.count_if(F.col("present").isNull()).alias("new"))
     ).scalar()
-    fresh = migration_candidates(listings, catalog, markets).join(facts.select(*FACT_KEY), FACT_KEY, "left_anti")
+    if fresh is None:
+        fresh = fresh_candidates(listings, catalog, facts, markets)
     published = fresh.agg(F.struct(
         F.count_distinct(F.struct(*FACT_KEY)).alias("facts"),
         F.count_distinct(F.struct("source_id", "market")).alias("listings"),

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gondola import schemas
 from gondola import session as S
@@ -20,9 +21,10 @@ from gondola.operators import history as H
 from gondola.operators import matching as M
 from gondola.operators import offers as O
 from gondola.operators import prices as PR
-from gondola.operators import predict
+from gondola.operators import forecast, predict
 from gondola.operators import reports as R
 from gondola.sources import tables as T
+from gondola.streaming.buckets import START, BucketedTable
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -105,11 +107,42 @@ def migrate_legacy_history(
     T.write_snapshot(H.history_coverage(written, legacy), coverage_path)
 
 
-def append_facts(spark: SparkSession, candidates: DataFrame, facts_path: str) -> DataFrame:
-    """Append distinct candidate facts not yet present; returns what was added."""
+def latest_table(spark: SparkSession, latest_path: str, facts: DataFrame) -> BucketedTable:
+    """The kept table of latest prices, one row per product and market.
+
+    It begins with the latest of ``facts`` and is then updated by every append,
+    which reads and rewrites only the buckets of the products it touches. One
+    run at a time may update it: markets that are synced side by side need a
+    table each.
+    """
+    schema = StructType([schemas.PRICE_FACTS[c] for c in ["product_id", "market_id", "price", "collected_at"]])
+    table = BucketedTable(spark, latest_path, schema, ["product_id", "market_id"])
+    if table.next_batch() == START:
+        table.start(PR.latest_prices(facts).select(*schema.names))
+    return table
+
+
+def append_facts(
+    spark: SparkSession, candidates: DataFrame, facts_path: str, latest_path: str | None = None
+) -> DataFrame:
+    """Append distinct candidate facts not yet present; returns what was added.
+
+    With ``latest_path`` the latest prices kept there follow. They are updated
+    from all candidates, present ones included: should a run break off between
+    the two writes, its repetition adds no fact but mends the latest prices.
+    """
     facts = spark.read.schema(schemas.PRICE_FACTS).parquet(facts_path)
+    if latest_path is None:
+        added = S.materialize(PR.new_facts(candidates, facts))
+        T.append_to(added, facts_path, ["market_id"])
+        return added
+    latest = latest_table(spark, latest_path, facts)
+    candidates = S.materialize(PR.as_facts(candidates))
     added = S.materialize(PR.new_facts(candidates, facts))
     T.append_to(added, facts_path, ["market_id"])
+    batch = latest.next_batch()
+    known = latest.read_beside(candidates, batch)
+    latest.commit(batch, PR.update_latest_prices(known, candidates).select(*latest.schema.names))
     return added
 
 
@@ -122,13 +155,15 @@ class SyncPaths:
     edges: str
     new_catalog: str
     summary: str
+    latest: str | None = None
 
 
 def sync_market_catalog(spark: SparkSession, paths: SyncPaths, market_key: str, as_of=None) -> DataFrame:
     """Publish one market: upsert the catalogue, append changed facts, match new products.
 
-    An unknown market key raises before anything is written. Returns the
-    facts appended.
+    An unknown market key raises before anything is written. With
+    ``paths.latest``, prices are compared with the latest ones kept there, and
+    not with all facts. Returns the facts appended.
     """
     S.configure(spark)
     listings = spark.read.schema(schemas.LISTING_STATE).parquet(paths.listings)
@@ -139,9 +174,10 @@ def sync_market_catalog(spark: SparkSession, paths: SyncPaths, market_key: str,
     sliced = C.market_slice(listings, markets, market_key).drop("market_id")
     dedup = C.dedupe_product_names(sliced, markets, as_of)
     T.write_snapshot(C.upsert_products(dedup, catalog), paths.new_catalog)
-    summary = S.materialize(R.sync_summary(listings, facts, markets, market_key, as_of))
-    changed = PR.market_changed_prices(listings, facts, markets, market_key, as_of)
-    added = append_facts(spark, changed, paths.facts)
+    published = latest_table(spark, paths.latest, facts).read() if paths.latest else facts
+    changed = PR.market_changed_prices(listings, published, markets, market_key, as_of)
+    added = append_facts(spark, changed, paths.facts, paths.latest)
+    summary = R.sync_summary(listings, facts, markets, market_key, as_of, added)
     new_catalog = spark.read.schema(schemas.PRODUCT_CATALOG).parquet(paths.new_catalog)
     edges = spark.read.schema(schemas.EQUIVALENT_EDGES).parquet(paths.edges)
     synced = C.syncable_listings(sliced, as_of).select("product_id").distinct()
@@ -176,6 +212,14 @@ def repair_categories(
     T.write_snapshot(R.unmatched_sample(catalog, profile), sample_path)
 
 
+def forecast_prices(spark: SparkSession, offers_path: str, forecasts_path: str, report_path: str) -> None:
+    """Write every listing's expected price, and how far such forecasts are off."""
+    S.configure(spark)
+    offers = spark.read.schema(schemas.OFFER_LOG).parquet(offers_path)
+    T.write_snapshot(forecast.forecast_prices(offers), forecasts_path)
+    T.write_snapshot(forecast.withheld_error(offers), report_path)
+
+
 def predict_categories(spark: SparkSession, catalog_path: str, new_catalog_path: str, report_path: str) -> None:
     """Write the catalogue with learned categories, and how good they are."""
     S.configure(spark)
@@ -186,9 +230,12 @@ def predict_categories(spark: SparkSession, catalog_path: str, new_catalog_path:
 
 def migrate_listings_to_gold(
     spark: SparkSession, listings_path: str, catalog_path: str, facts_path: str,
-    markets_path: str, new_catalog_path: str, summary_path: str, audit_path: str,
+    markets_path: str, new_catalog_path: str, summary_path: str, audit_path: str, latest_path: str | None = None,
 ) -> DataFrame:
-    """Insert unseen products first, then append unnested facts and reports."""
+    """Insert unseen products first, then append unnested facts and reports.
+
+    The candidates are stored once; facts and summary are taken from them.
+    """
     S.configure(spark)
     listings = spark.read.schema(schemas.LISTING_STATE).parquet(listings_path)
     catalog = spark.read.schema(schemas.PRODUCT_CATALOG).parquet(catalog_path)
@@ -197,13 +244,19 @@ def migrate_listings_to_gold(
     new_products = C.insert_new_products(listings, catalog)
     T.write_snapshot(catalog.unionByName(new_products), new_catalog_path)
     T.write_snapshot(R.unmapped_values(listings, catalog, markets), audit_path)
-    T.write_snapshot(R.migration_summary(listings, catalog, facts, markets), summary_path)
-    catalog_now = spark.read.schema(schemas.PRODUCT_CATALOG).parquet(new_catalog_path)
-    return append_facts(spark, PR.migration_candidates(listings, catalog_now, markets), facts_path)
+    if latest_path:
+        # All candidates, so that a repeated run mends the latest prices.
+        candidates = S.materialize(PR.migration_candidates(listings, catalog, markets))
+        fresh = candidates.join(facts.select(*PR.FACT_KEY), PR.FACT_KEY, "left_anti")
+    else:
+        candidates = fresh = S.materialize(PR.fresh_candidates(listings, catalog, facts, markets))
+    T.write_snapshot(R.migration_summary(listings, catalog, facts, markets, fresh), summary_path)
+    return append_facts(spark, candidates, facts_path, latest_path)
 
 
 def daily_price_sync(
-    spark: SparkSession, listings_path: str, catalog_path: str, facts_path: str, markets_path: str, as_of=None
+    spark: SparkSession, listings_path: str, catalog_path: str, facts_path: str, markets_path: str, as_of=None,
+    latest_path: str | None = None,
 ) -> DataFrame:
     S.configure(spark)
     listings = spark.read.schema(schemas.LISTING_STATE).parquet(listings_path)
@@ -211,17 +264,18 @@ def daily_price_sync(
     markets = spark.read.schema(schemas.MARKET_NAMES).parquet(markets_path)
     facts = spark.read.schema(schemas.PRICE_FACTS).parquet(facts_path)
     daily = PR.daily_prices(listings, catalog, facts, markets, as_of)
-    return append_facts(spark, daily, facts_path)
+    return append_facts(spark, daily, facts_path, latest_path)
 
 
-def embed_products(spark: SparkSession, catalog_path: str, new_catalog_path: str, encoder_factory=None) -> None:
+def embed_products(spark: SparkSession, catalog_path: str, new_catalog_path: str, encoder_factory=None,
+                   batch_size: int | None = None) -> None:
     """Write the catalogue with vectors for products that had none."""
     from gondola.operators import embed as E
 
     S.configure(spark)
     catalog = spark.read.schema(schemas.PRODUCT_CATALOG).parquet(catalog_path)
     factory = encoder_factory or E.HashingEncoder
-    T.write_snapshot(E.with_embeddings(catalog, E.embed_products(catalog, factory)), new_catalog_path)
+    T.write_snapshot(E.with_embeddings(catalog, E.embed_products(catalog, factory, batch_size)), new_catalog_path)
 
 
 def collect_product_links(spark: SparkSession, landed_path: str, links_path: str, new_links_path: str,

@@ -68,6 +68,10 @@ class BucketedTable:
         """Whether a micro-batch is complete."""
         return bool(committed_attempts(self.spark, f"{self.root}/manifests", batch_id))
 
+    def next_batch(self) -> int:
+        """The number of the first micro-batch that is not complete yet."""
+        return max(committed_attempts(self.spark, f"{self.root}/manifests"), default=START - 1) + 1
+
     def folders(self, batch_id: int | None = None) -> dict[int, str]:
         """The folder of each bucket after a micro-batch, the latest by default."""
         found = committed_attempts(self.spark, f"{self.root}/manifests", batch_id)

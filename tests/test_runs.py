@@ -5,7 +5,8 @@ import shutil
 import pytest
 
 from gondola import schemas
-from gondola.plans import runs
+from gondola.operators import prices as PR
+from gondola.plans import jobs, runs
 
 
 def copy_tables(data_dir, tmp_path, names):
@@ -48,3 +49,31 @@ def test_sync_refuses_unknown_market(spark, data_dir, tmp_path):
     with pytest.raises(ValueError):
         runs.sync_market_catalog(spark, paths, "nowhere")
     assert not (tmp_path / "cat").exists()
+
+
+def test_latest_prices_follow_every_run(spark, data_dir, tmp_path):
+    t = copy_tables(data_dir, tmp_path, ["listing_state", "product_catalog", "market_names", "equivalent_edges"])
+    listings, catalog, markets, edges = (str(t / f"{n}.parquet") for n in ("listing_state", "product_catalog", "market_names", "equivalent_edges"))
+    facts, latest = str(tmp_path / "facts"), str(tmp_path / "latest")
+    spark.read.parquet(str(data_dir / "sf0.01" / "price_facts.parquet")).write.partitionBy("market_id").parquet(facts)
+    spark.read.parquet(edges).write.parquet(str(tmp_path / "edges"))
+
+    def check():
+        kept = runs.latest_table(spark, latest, None).read()
+        want = PR.latest_prices(spark.read.schema(schemas.PRICE_FACTS).parquet(facts))
+        assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, want.collect()))
+
+    paths = runs.SyncPaths(listings=listings, catalog=catalog, facts=facts, markets=markets, edges=str(tmp_path / "edges"),
+                           new_catalog=str(tmp_path / "cat"), summary=str(tmp_path / "sum"), latest=latest)
+    before = jobs.sync_summary(spark, str(data_dir / "sf0.01")).first()
+    added = runs.sync_market_catalog(spark, paths, jobs.DEFAULT_MARKET_KEY).count()
+    assert spark.read.parquet(paths.summary).first() == before and added == before["inserted"] > 0
+    check()
+    # The migration publishes facts of past days, which change no latest price.
+    summary = str(tmp_path / "migrated")
+    added = runs.migrate_listings_to_gold(spark, listings, catalog, facts, markets, str(tmp_path / "cat2"), summary, str(tmp_path / "audit"), latest).count()
+    counts = spark.read.parquet(summary).first()
+    assert added == counts["priced_listings"] + counts["history_facts"] > 0
+    check()
+    runs.daily_price_sync(spark, listings, str(tmp_path / "cat2"), facts, markets, latest_path=latest)
+    check()
