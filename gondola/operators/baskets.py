@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 from gondola.functions import text
 from gondola.operators.dimensions import with_market_id
 from gondola.operators.history import priced_offers
+from gondola.session import keep
 
 BASKET_SIZE = 30
 
 
 def weekly_prices(offers: DataFrame, markets: DataFrame) -> DataFrame:
-    """The lowest price of each product per market and week (from Monday, UTC)."""
+    """The lowest price of each product per market and week (from Monday, UTC).
+
+    It is stored when this is called, as name keys are costly to build and the
+    basket reads the prices several times.
+    """
     week = F.to_date(F.date_trunc("week", "collected_at")).alias("week")
     # Names are reduced to distinct ones before their keys are built.
     named = priced_offers(offers).groupBy("market", "name", week).agg(F.min("price").alias("price"))
     keyed = with_market_id(named, markets).withColumn("product", text.normalize_name(F.col("name")))
-    return keyed.where(~text.is_missing(F.col("product"))).groupBy(
-        "product", F.col("market_id").cast("int").alias("market_id"), "week"
-    ).agg(F.min("price").alias("price"))
+    weekly = keyed.groupBy("product", F.col("market_id").cast("int").alias("market_id"), "week").agg(F.min("price").alias("price"))
+    return keep(weekly, "weekly-prices").where(~text.is_missing(F.col("product")))
 
 
 def basket_cost(offers: DataFrame, markets: DataFrame, size: int = BASKET_SIZE) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gondola.functions import text
 from gondola.operators.history import LISTING_KEY, priced_offers
+from gondola.session import keep
 
 
 def listing_names(state: DataFrame, offers: DataFrame) -> DataFrame:
@@ -14,6 +15,7 @@ def listing_names(state: DataFrame, offers: DataFrame) -> DataFrame:
 
     The current name is the one the listing has once the offers are merged:
     that of its newest offer, if it is newer than the state, else the state's.
+    The names are stored when this is called, as their keys are costly to build.
     """
     old = state.select(*LISTING_KEY, text.first_present(F.col("name_norm"), F.col("name")).alias("name"),
                        F.struct(F.col("collected_at").alias("time"), F.lit(1).alias("stored"), F.lit(None).cast("bigint").alias("seq")).alias("age"))
@@ -22,7 +24,7 @@ def listing_names(state: DataFrame, offers: DataFrame) -> DataFrame:
     # One row per listing and name, so that a name's key is built once and a
     # listing with very many offers stays small.
     names = old.unionByName(new).groupBy(*LISTING_KEY, "name").agg(F.max("age").alias("age"))
-    names = names.withColumn("name", text.normalize_name(F.col("name")))
+    names = keep(names.withColumn("name", text.normalize_name(F.col("name"))), "listing-names")
     names = names.withColumn("name", F.when(~text.is_missing(F.col("name")), F.col("name")))
     current = names.groupBy(*LISTING_KEY).agg(F.max_by("name", "age").alias("current"))
     return names.select(*LISTING_KEY, "name").distinct().join(current, LISTING_KEY)
