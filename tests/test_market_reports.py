@@ -1,7 +1,10 @@
 """Reports on runs, baskets, price leaders, new names and forecasts, against plain Python."""
 
+import random
+import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
+from decimal import Decimal
 from statistics import median
 
 import pytest
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gondola.functions import text
 from gondola.operators import forecast
+from gondola.operators.listings import audit_discounts
 from gondola.plans import jobs
 from gondola.sources.tables import read_table
 from gondola.streaming.record_lows import record_low_stream
@@ -169,3 +173,24 @@ def test_record_lows_whatever_the_batches(spark, data_dir, tmp_path, folder, fil
         got = record_low_stream(spark, str(tmp_path / "log"), state, str(tmp_path / "out"), str(tmp_path / "checkpoint"), buckets=4)
     rows = got.collect()
     assert want and len(rows) == len(want) and {r["seq"]: (r["price"], r["previous_low"]) for r in rows} == want
+
+
+def test_discounts_equal_a_plain_search(spark):
+    """Made-up offers: shared instants, days without offers, looks back that end on an offer or on midnight."""
+    start, rng, rows = datetime(2025, 1, 1), random.Random(5), []
+    for seq in range(400):
+        at = start + timedelta(hours=12 * rng.randrange(260), microseconds=rng.randrange(2))
+        price, listed = rng.randrange(5, 15), rng.choice([None, rng.randrange(5, 20)])
+        rows.append((seq, rng.choice("ab"), "m", at, Decimal(price), listed and Decimal(listed)))
+    offers = spark.createDataFrame(rows, "seq long, source_id string, market string, collected_at timestamp, price decimal(12,2), list_price decimal(12,2)")
+    wanted = {}
+    for seq, source, _, at, price, listed in rows:
+        if listed and listed > price:
+            before = [p for _, s, _, t, p, _ in rows if s == source and at - timedelta(days=30) <= t < at]
+            wanted[seq] = (min(before), max(before) >= listed) if before else (None, None)
+    audited = audit_discounts(offers)
+    assert {r["seq"]: (r["lowest_price"], r["list_price_charged"]) for r in audited.collect()} == wanted
+    # Only days may be read once per look back; single prices are read in running frames.
+    plan = audited._jdf.queryExecution().optimizedPlan().toString()
+    sliding = re.findall(r"windowspecdefinition\(([^()]*?), specifiedwindowframe\(RangeFrame, -", plan)
+    assert sliding and all("day#" in spec.rsplit(",", 1)[-1] for spec in sliding)
